@@ -1,0 +1,20 @@
+"""DuckDB statements that state what some queries return, for testing them.
+
+Each ``<query>.sql`` file reads the stored tables as views named after them
+(``wire_records``, ``products``, ``ip_ranges``, ``count_files``) and computes
+the same rows as the Spark query of that name.  They are deliberately written
+without any of the library's code, so a test comparing the two is independent.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL text, for every ``.sql`` file in this package."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))

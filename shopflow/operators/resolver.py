@@ -10,10 +10,12 @@ A resolver failure or a missing answer gives the usual Unknown location; the
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,8 @@ def _resolve_batches(factory: ResolverFactory) -> Callable[[Iterator[pd.DataFram
 
 def locate_with_resolver(df: DataFrame, factory: ResolverFactory, ip_col: str = "ip") -> DataFrame:
     """Append ``city, region, country, loc, geo_status`` using ``factory``'s resolvers."""
+    # Ship this module's code with the task, so Python workers need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     base = df.drop(*[c for c in (*LOCATION_FIELDS, "geo_status") if c in df.columns])
     ip = F.col(ip_col)
     valid = is_ipv4(ip) | is_ipv6(ip)

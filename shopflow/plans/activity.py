@@ -21,6 +21,7 @@ from shopflow.functions.money import to_eur
 from shopflow.operators.events import successful
 from shopflow.operators.ranking import top_k_per_group
 from shopflow.schemas import EUR_RATE
+from shopflow.plans.sqlbase import EVENTS, LOCATED, eur
 from shopflow.session import fresh_work_dir
 
 GEO_KEYS = ["country", "product_category"]
@@ -296,3 +297,87 @@ def daily_activity_snapshot(spark: SparkSession, root: str, out: str | None = No
     out = out or os.path.join(fresh_work_dir(spark, "daily_activity"), "snapshot")
     write_daily_snapshot(daily_activity(Storefront(spark, root)), out)
     return read_daily_snapshot(spark, out)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+_VIEW_N = "count(*) FILTER (WHERE is_view)::BIGINT"
+_BUY_N = "count(*) FILTER (WHERE NOT is_view)::BIGINT"
+
+VIEWS_BY_COUNTRY_CATEGORY_SQL = f"""WITH {LOCATED}
+SELECT country, product_category, count(*)::BIGINT AS total_views FROM located WHERE is_view GROUP BY ALL"""
+
+PURCHASES_BY_COUNTRY_CATEGORY_SQL = f"""WITH {LOCATED}
+SELECT country, product_category, count(*)::BIGINT AS total_purchases FROM located WHERE NOT is_view GROUP BY ALL"""
+
+ACTIVITY_BY_COUNTRY_SQL = f"""WITH {LOCATED}
+SELECT country, {_VIEW_N} AS total_views, {_BUY_N} AS total_purchases FROM located GROUP BY ALL"""
+
+ACTIVITY_BY_CATEGORY_SQL = f"""WITH {EVENTS}
+SELECT product_category, {_VIEW_N} AS total_views, {_BUY_N} AS total_purchases FROM ok_events GROUP BY ALL"""
+
+ACTIVITY_BY_REGION_CITY_SQL = f"""WITH {LOCATED}
+SELECT country, region, city, {_VIEW_N} AS total_views, {_BUY_N} AS total_purchases FROM located GROUP BY ALL"""
+
+CONVERSION_RATE_BY_COUNTRY_SQL = f"""WITH {LOCATED}, a AS (
+  SELECT country, {_VIEW_N} AS total_views, {_BUY_N} AS total_purchases FROM located GROUP BY ALL)
+SELECT *, 100.0 * total_purchases / NULLIF(total_views, 0) AS conversion_pct FROM a"""
+
+CONVERSION_RATE_BY_CATEGORY_SQL = f"""WITH {EVENTS}, a AS (
+  SELECT product_category, {_VIEW_N} AS total_views, {_BUY_N} AS total_purchases FROM ok_events GROUP BY ALL)
+SELECT *, 100.0 * total_purchases / NULLIF(total_views, 0) AS conversion_pct FROM a"""
+
+_PURCHASE_COUNTS = f"""WITH {LOCATED}, c AS (
+  SELECT country, product_category, count(*)::BIGINT AS total_purchases FROM located WHERE NOT is_view GROUP BY ALL)"""
+
+PURCHASE_SHARE_BY_COUNTRY_CATEGORY_SQL = f"""{_PURCHASE_COUNTS}
+SELECT *, 100.0 * total_purchases / sum(total_purchases) OVER (PARTITION BY country) AS purchase_pct FROM c"""
+
+PURCHASE_SHARE_WITHIN_CATEGORY_SQL = f"""{_PURCHASE_COUNTS}
+SELECT *, 100.0 * total_purchases / sum(total_purchases) OVER (PARTITION BY product_category) AS purchase_pct FROM c"""
+
+PURCHASE_SHARE_OF_TOTAL_SQL = f"""{_PURCHASE_COUNTS}
+SELECT *, 100.0 * total_purchases / sum(total_purchases) OVER () AS purchase_pct FROM c"""
+
+TOP_CATEGORIES_PER_COUNTRY_SQL = f"""{_PURCHASE_COUNTS}, r AS (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY total_purchases DESC, product_category ASC NULLS LAST) AS rank FROM c)
+SELECT country, rank::INTEGER AS rank, product_category, total_purchases FROM r WHERE rank <= 3"""
+
+TOP_PRODUCTS_BY_VIEWS_SQL = f"""WITH {EVENTS}, c AS (
+  SELECT product_category, product_id, count(*)::BIGINT AS views FROM ok_events
+  WHERE is_view AND product_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY views DESC, product_id ASC) AS rank FROM c)
+SELECT product_category, rank::INTEGER AS rank, product_id, views FROM r WHERE rank <= 10"""
+
+DISTINCT_USERS_BY_COUNTRY_SQL = f"""WITH {LOCATED}
+SELECT country, count(DISTINCT user_id) FILTER (WHERE is_view)::BIGINT AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE NOT is_view)::BIGINT AS buyers
+FROM located GROUP BY ALL"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""WITH {LOCATED}
+SELECT user_id, {_VIEW_N} AS views, {_BUY_N} AS purchases,
+  sum(CASE WHEN NOT is_view THEN {eur("total_amount")} + {eur("shipping_cost")} END) AS spend_eur,
+  min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(DISTINCT country)::BIGINT AS countries
+FROM located WHERE user_id IS NOT NULL GROUP BY ALL"""
+
+DEVICE_OS_BROWSER_BREAKDOWN_SQL = f"""WITH {EVENTS}
+SELECT device_type, os, browser, {_VIEW_N} AS views, {_BUY_N} AS purchases FROM ok_events GROUP BY ALL"""
+
+UNITS_SOLD_BY_PRODUCT_SQL = f"""WITH {EVENTS}
+SELECT product_id, {_VIEW_N} AS views, {_BUY_N} AS purchases,
+  coalesce(sum(CASE WHEN NOT is_view THEN quantity END), 0)::BIGINT AS units,
+  sum(CASE WHEN NOT is_view THEN {eur("total_amount")} END) AS amount_eur
+FROM ok_events GROUP BY ALL"""
+
+HOURLY_VIEWS_BY_COUNTRY_SQL = f"""WITH {LOCATED}
+SELECT date_trunc('hour', timestamp) AS window_start, country, count(*)::BIGINT AS total_views
+FROM located WHERE is_view AND timestamp IS NOT NULL GROUP BY ALL"""
+
+SLIDING_CATEGORY_TREND_SQL = f"""WITH {EVENTS}, spread AS (
+  SELECT date_trunc('hour', timestamp) - to_hours(k) AS window_start, product_category
+  FROM ok_events, (SELECT unnest(range(0, 24)) AS k) AS ks WHERE is_view AND timestamp IS NOT NULL)
+SELECT window_start, product_category, count(*)::BIGINT AS views FROM spread GROUP BY ALL"""
+
+DAILY_ACTIVITY_SNAPSHOT_SQL = f"""WITH {LOCATED}
+SELECT CAST(timestamp AS DATE) AS event_date, country, product_category,
+  {_VIEW_N} AS total_views, {_BUY_N} AS total_purchases FROM located GROUP BY ALL"""

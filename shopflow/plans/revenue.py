@@ -131,7 +131,11 @@ def revenue_by_section_category(spark: SparkSession, root: str, rate: float = EU
     """Euro revenue and units per (product section, product category) as sent."""
     sf = Storefront(spark, root)
     fields = ["response_code", "product_section", "product_category", "quantity", "total_amount", "shipping_cost"]
-    rows = add_total_price(convert_purchase_amounts(successful(sf.purchases(fields, [])), rate))
+    purchases = successful(sf.purchases(fields, []))
+    converted = purchases.withColumns(
+        {"total_amount": to_eur(F.col("total_amount"), rate), "shipping_cost": to_eur(F.col("shipping_cost"), rate)}
+    )
+    rows = add_total_price(converted)
     return rows.groupBy("product_section", "product_category").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("total_price").alias("revenue_eur"),

@@ -62,3 +62,22 @@ def dashboard_activity_by_category(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_purchase_share(spark: SparkSession, root: str) -> DataFrame:
     """Chart two from stored counts: each category's share of its country's purchases."""
     return purchase_share(read_count_files(spark, root))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+MERGE_BATCH_COUNTS_SQL = """SELECT stream, country, product_category, sum(total)::BIGINT AS total FROM count_files GROUP BY ALL"""
+
+DASHBOARD_ACTIVITY_BY_COUNTRY_SQL = """SELECT country,
+  coalesce(sum(total) FILTER (WHERE stream = 'view'), 0)::BIGINT AS total_views,
+  coalesce(sum(total) FILTER (WHERE stream = 'purchase'), 0)::BIGINT AS total_purchases
+FROM count_files GROUP BY ALL"""
+
+DASHBOARD_ACTIVITY_BY_CATEGORY_SQL = """SELECT product_category,
+  coalesce(sum(total) FILTER (WHERE stream = 'view'), 0)::BIGINT AS total_views,
+  coalesce(sum(total) FILTER (WHERE stream = 'purchase'), 0)::BIGINT AS total_purchases
+FROM count_files GROUP BY ALL"""
+
+DASHBOARD_PURCHASE_SHARE_SQL = """WITH c AS (
+  SELECT country, product_category, sum(total)::BIGINT AS total_purchases FROM count_files WHERE stream = 'purchase' GROUP BY ALL)
+SELECT *, 100.0 * total_purchases / NULLIF(sum(total_purchases) OVER (PARTITION BY country), 0) AS purchase_pct FROM c"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopflow.context import Storefront
 from shopflow.operators.events import successful
+from shopflow.plans.sqlbase import EVENTS, LOCATED
 
 _US = 1_000_000
 
@@ -114,3 +115,27 @@ def purchases_without_counted_view(spark: SparkSession, root: str, window_s: int
         F.count(F.lit(1)).alias("all_purchases"),
     )
     return counts.where(F.col("orphan_purchases") > 0)
+
+
+# -- reference SQL (DuckDB): brute-force candidate pairs, then the best per purchase -----------
+
+def _pairs_sql(purchases: str) -> str:
+    return f"""v AS (SELECT * FROM events WHERE is_view AND user_id IS NOT NULL AND product_id IS NOT NULL AND timestamp IS NOT NULL),
+p AS ({purchases}),
+c AS (
+  SELECT p.rid, v.kafka_partition AS vp, v.kafka_offset AS vo, v.response_code AS vcode,
+    CAST(floor((epoch_us(p.timestamp) - epoch_us(v.timestamp)) / 1000000) AS BIGINT) AS secs,
+    row_number() OVER (PARTITION BY p.rid ORDER BY v.timestamp DESC, v.kafka_partition ASC, v.kafka_offset ASC) AS pick
+  FROM p JOIN v ON p.user_id = v.user_id AND p.product_id = v.product_id
+    AND v.timestamp BETWEEN p.timestamp - INTERVAL 60 SECOND AND p.timestamp),
+paired AS (
+  SELECT p.*, c.vp, c.vo, c.vcode, c.secs FROM p LEFT JOIN (SELECT * FROM c WHERE pick = 1) c ON p.rid = c.rid)"""
+
+
+PAIR_PURCHASES_WITH_VIEWS_SQL = f"""WITH {EVENTS}, {_pairs_sql("SELECT * FROM events WHERE NOT is_view")}
+SELECT kafka_partition AS purchase_partition, kafka_offset AS purchase_offset, vp AS view_partition, vo AS view_offset,
+  vcode AS view_code, secs AS seconds_between FROM paired"""
+
+PURCHASES_WITHOUT_COUNTED_VIEW_SQL = f"""WITH {LOCATED}, {_pairs_sql("SELECT * FROM located WHERE NOT is_view")}
+SELECT country, product_category, count(*) FILTER (WHERE vcode IS DISTINCT FROM 200)::BIGINT AS orphan_purchases,
+  count(*)::BIGINT AS all_purchases FROM paired GROUP BY ALL HAVING count(*) FILTER (WHERE vcode IS DISTINCT FROM 200) > 0"""

@@ -9,6 +9,8 @@ from shopflow.context import Storefront
 from shopflow.operators.events import successful
 from shopflow.operators.geo import BLOCK_BITS, MAX_IPV4
 from shopflow.operators.resolver import locate_with_resolver, range_file_resolver
+from shopflow.functions.ip import IPV6_PATTERN
+from shopflow.plans.sqlbase import LOCATED
 from shopflow.sources.tables import table_path
 
 _META = ["topic", "kafka_partition", "kafka_offset"]
@@ -109,3 +111,26 @@ def geolocate_with_resolver(spark: SparkSession, root: str) -> DataFrame:
     resolver = range_file_resolver(table_path(root, "ip_ranges"))
     located = locate_with_resolver(events, resolver)
     return located.select(*_META, "ip", "city", "region", "country", "loc", "geo_status")
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+GEOLOCATE_EVENTS_SQL = f"""WITH {LOCATED}
+SELECT topic, kafka_partition, kafka_offset, ip, city, region, country, loc FROM located"""
+
+GEOLOCATE_UNKNOWN_FALLBACK_SQL = f"""WITH {LOCATED}
+SELECT topic, kafka_partition, kafka_offset, ip,
+  CASE WHEN ip_num IS NOT NULL THEN 'no_range' WHEN regexp_full_match(ip, '{IPV6_PATTERN[2:-2]}') THEN 'ipv6'
+    ELSE 'invalid_ip' END AS reason
+FROM located WHERE NOT matched"""
+
+LOAD_IP_RANGES_SQL = """WITH v AS (
+  SELECT *, coalesce(ip_start IS NOT NULL AND ip_end IS NOT NULL AND ip_start >= 0 AND ip_start <= ip_end
+    AND ip_end <= 4294967295, false) AS valid FROM ip_ranges),
+o AS (
+  SELECT a.range_id, count(b.range_id) AS n FROM v a LEFT JOIN v b
+    ON b.valid AND a.range_id <> b.range_id AND b.ip_start <= a.ip_end AND b.ip_end >= a.ip_start
+  WHERE a.valid GROUP BY a.range_id)
+SELECT v.range_id, v.ip_start, v.ip_end, v.valid, CASE WHEN v.valid THEN o.n > 0 END AS overlaps,
+  CAST(CASE WHEN v.valid THEN o.n END AS BIGINT) AS overlap_count
+FROM v LEFT JOIN o USING (range_id)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.context import Storefront
 from shopflow.operators.catalog import EVENT_PRODUCT_FIELDS, first_row_per_sku
 from shopflow.operators.events import successful
+from shopflow.plans.sqlbase import EVENTS
 from shopflow.sources.catalog_csv import read_catalog_csv
 
 _META = ["topic", "kafka_partition", "kafka_offset"]
@@ -50,3 +51,28 @@ def unknown_sku_events(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("is_view"), F.lit(1))).alias("views"),
         F.count(F.when(~F.col("is_view"), F.lit(1))).alias("purchases"),
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+_FIRST_ROWS = """first_rows AS (
+  SELECT sku, name, price, terms, currency, section, duplicate_rows FROM (
+    SELECT *, row_number() OVER (PARTITION BY sku ORDER BY row_no) AS k, count(*) OVER (PARTITION BY sku) AS duplicate_rows
+    FROM products WHERE sku IS NOT NULL) WHERE k = 1)"""
+
+LOAD_PRODUCT_CATALOG_SQL = f"""WITH {_FIRST_ROWS}
+SELECT sku, name, price, terms, currency, section, duplicate_rows::BIGINT AS duplicate_rows FROM first_rows"""
+
+ATTACH_PRODUCT_CATALOG_SQL = f"""WITH {EVENTS}, {_FIRST_ROWS}
+SELECT e.topic, e.kafka_partition, e.kafka_offset, e.product_id, c.name AS product_name, c.price AS product_price,
+  c.terms AS product_category, c.currency, c.section AS product_section, c.sku IS NOT NULL AS in_catalog
+FROM events e LEFT JOIN first_rows c ON e.product_id = c.sku"""
+
+PRICE_MISMATCH_VS_CATALOG_SQL = f"""WITH {EVENTS}, {_FIRST_ROWS}
+SELECT e.topic, e.kafka_partition, e.kafka_offset, e.product_id, e.product_price AS event_price, c.price AS catalog_price
+FROM events e JOIN first_rows c ON e.product_id = c.sku WHERE e.product_price IS DISTINCT FROM c.price"""
+
+UNKNOWN_SKU_EVENTS_SQL = f"""WITH {EVENTS}
+SELECT product_id, count(*) FILTER (WHERE is_view)::BIGINT AS views, count(*) FILTER (WHERE NOT is_view)::BIGINT AS purchases
+FROM ok_events WHERE product_id IS NULL OR product_id NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)
+GROUP BY ALL"""

@@ -13,6 +13,8 @@ from shopflow.functions.wire import encode_json, payload_problem, route_topic, w
 from shopflow.operators.events import PURCHASE_FIELDS, VIEW_FIELDS, successful
 from shopflow.operators.geo import describe_addresses
 from shopflow.schemas import OK_CODES, PURCHASE_SCHEMA, TOPIC_PREFIX, VIEW_SCHEMA
+from shopflow.functions.ip import IPV6_PATTERN
+from shopflow.plans.sqlbase import EVENTS, IPV4, LOCATED
 from shopflow.session import fresh_work_dir
 
 _META = ["topic", "kafka_partition", "kafka_offset"]
@@ -221,3 +223,66 @@ def dedupe_redelivered_messages(spark: SparkSession, root: str, out: str | None
     out = out or os.path.join(fresh_work_dir(spark, "deduplicated"), "table")
     dedupe_records(Storefront(spark, root).wire).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("topic", "kafka_partition", "kafka_offset", "broker_ts", "copies")
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+_VIEW_COLS = ", ".join(VIEW_FIELDS)
+_PURCHASE_COLS = ", ".join(PURCHASE_FIELDS)
+
+DECODE_VIEW_EVENTS_SQL = f"""WITH {EVENTS}
+SELECT {_VIEW_COLS} FROM events WHERE is_view"""
+
+DECODE_PURCHASE_EVENTS_SQL = f"""WITH {EVENTS}
+SELECT {_PURCHASE_COLS} FROM events WHERE NOT is_view"""
+
+FILTER_SUCCESSFUL_EVENTS_SQL = f"""WITH {EVENTS}
+SELECT topic, kafka_partition, kafka_offset, user_id, product_id FROM ok_events"""
+
+QUARANTINE_BAD_PAYLOADS_SQL = """WITH w AS (SELECT *, try(decode(payload)) AS t FROM wire_records)
+SELECT topic, kafka_partition, kafka_offset, broker_ts, payload,
+  CASE WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'missing' ELSE 'malformed' END AS reason
+FROM w WHERE payload IS NULL OR octet_length(payload) = 0 OR t IS NULL OR NOT json_valid(t)
+  OR json_type(t::JSON) <> 'OBJECT'"""
+
+ROUTE_EVENTS_BY_TYPE_SQL = f"""WITH {EVENTS}
+SELECT topic, kafka_partition, kafka_offset, event, 'shop-' || event AS target_topic,
+  CASE WHEN event IS NULL THEN NULL ELSE 'shop-' || event <> topic END AS misrouted FROM events"""
+
+RESPONSE_CODE_BREAKDOWN_SQL = f"""WITH {EVENTS}, c AS (SELECT topic, response_code, count(*)::BIGINT AS records FROM events GROUP BY ALL)
+SELECT *, 100.0 * records / sum(records) OVER (PARTITION BY topic) AS share_pct FROM c"""
+
+HOURLY_ERROR_RATE_SQL = f"""WITH {EVENTS}, c AS (
+  SELECT topic, date_trunc('hour', broker_ts) AS hour, count(*)::BIGINT AS records,
+    count(*) FILTER (WHERE response_code IS DISTINCT FROM 200)::BIGINT AS failed FROM events GROUP BY ALL)
+SELECT *, 100.0 * failed / records AS error_pct FROM c"""
+
+LATE_ARRIVALS_REPORT_SQL = f"""WITH {EVENTS}, d AS (
+  SELECT topic, CAST(timestamp AS DATE) AS event_date,
+    CAST(floor((epoch_us(broker_ts) - epoch_us(timestamp)) / 1000000) AS BIGINT) AS delay
+  FROM events WHERE timestamp IS NOT NULL)
+SELECT topic, event_date, count(*)::BIGINT AS records, count(*) FILTER (WHERE delay > 3600)::BIGINT AS late_records,
+  max(delay) AS max_delay_s FROM d GROUP BY ALL"""
+
+KAFKA_PARTITION_OFFSETS_SQL = """SELECT topic, kafka_partition, min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset,
+  count(*)::BIGINT AS rows, count(DISTINCT kafka_offset)::BIGINT AS distinct_offsets,
+  (max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset))::BIGINT AS missing_offsets,
+  min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts
+FROM wire_records GROUP BY ALL"""
+
+LOCATE_DISTINCT_ADDRESSES_SQL = f"""WITH {LOCATED}
+SELECT ip, any_value(city) AS city, any_value(region) AS region, any_value(country) AS country, any_value(loc) AS loc,
+  count(*)::BIGINT AS records FROM located WHERE ip_num IS NOT NULL GROUP BY ip"""
+
+DEDUPE_REDELIVERED_MESSAGES_SQL = """SELECT topic, arg_min(kafka_partition, (broker_ts, kafka_partition, kafka_offset)) AS kafka_partition,
+  arg_min(kafka_offset, (broker_ts, kafka_partition, kafka_offset)) AS kafka_offset, min(broker_ts) AS broker_ts,
+  count(*)::BIGINT AS copies
+FROM wire_records WHERE payload IS NOT NULL GROUP BY topic, payload"""
+
+VALIDATE_IP_ADDRESSES_SQL = f"""WITH {EVENTS}, d AS (SELECT ip, count(*)::BIGINT AS records FROM events GROUP BY ip),
+v AS (SELECT *, CASE WHEN regexp_full_match(ip, '{IPV4}') THEN 4
+  WHEN regexp_full_match(ip, '{IPV6_PATTERN[2:-2]}') THEN 6 END AS version FROM d)
+SELECT ip, version IS NOT NULL AS is_valid, version::INTEGER AS version,
+  CASE WHEN version = 4 THEN CAST(split_part(ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip, '.', 2) AS BIGINT) * 65536
+    + CAST(split_part(ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip, '.', 4) AS BIGINT) END AS ip_num,
+  records FROM v"""

@@ -23,6 +23,7 @@ from shopflow.operators.events import (
     successful,
 )
 from shopflow.schemas import EUR_RATE
+from shopflow.plans.sqlbase import EVENTS, LOCATED, eur
 from shopflow.session import fresh_work_dir
 
 _ROW_KEYS = ["kafka_partition", "kafka_offset"]
@@ -200,3 +201,61 @@ def currency_label_audit(spark: SparkSession, root: str, rate: float = EUR_RATE)
         F.sum("product_price").alias("sum_price_sent"),
         F.sum(to_eur(F.col("product_price"), rate)).alias("sum_price_eur"),
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------------------
+
+CONVERT_VIEW_PRICES_SQL = f"""WITH {EVENTS}
+SELECT kafka_partition, kafka_offset, currency, {eur("product_price")} AS product_price FROM ok_events WHERE is_view"""
+
+CONVERT_PURCHASE_AMOUNTS_SQL = f"""WITH {EVENTS}
+SELECT kafka_partition, kafka_offset, {eur("product_price")} AS product_price, {eur("total_amount")} AS total_amount,
+  {eur("shipping_cost")} AS shipping_cost FROM ok_events WHERE NOT is_view"""
+
+PURCHASE_TOTAL_PRICE_SQL = f"""WITH {EVENTS}
+SELECT kafka_partition, kafka_offset, {eur("total_amount")} AS total_amount, {eur("shipping_cost")} AS shipping_cost,
+  {eur("total_amount")} + {eur("shipping_cost")} AS total_price FROM ok_events WHERE NOT is_view"""
+
+PURCHASE_LINE_TOTAL_SQL = f"""WITH {EVENTS}, p AS (
+  SELECT kafka_partition, kafka_offset, CAST(product_price AS DOUBLE) * CAST(quantity AS DOUBLE) AS line_total, total_amount
+  FROM events WHERE NOT is_view)
+SELECT *, CASE WHEN line_total IS NULL OR total_amount IS NULL THEN NULL
+  ELSE abs(line_total - total_amount) <= 1e-9 * greatest(abs(line_total), abs(total_amount)) END AS agrees FROM p"""
+
+_ENRICHED_PURCHASES = f"""WITH {LOCATED}, ep AS (
+  SELECT timestamp, user_id, product_id, product_name, {eur("product_price")} AS product_price, product_category,
+    product_section, quantity, device_type, os, browser, payment_method, {eur("total_amount")} AS total_amount,
+    shipping_method, {eur("shipping_cost")} AS shipping_cost, city, region, country, loc,
+    {eur("total_amount")} + {eur("shipping_cost")} AS total_price
+  FROM located WHERE NOT is_view)"""
+
+ENRICHED_VIEWS_SQL = f"""WITH {LOCATED}
+SELECT timestamp, user_id, product_id, product_name, {eur("product_price")} AS product_price, product_category, currency,
+  product_section, device_type, os, browser, city, region, country, loc FROM located WHERE is_view"""
+
+ENRICHED_PURCHASES_SQL = f"""{_ENRICHED_PURCHASES}
+SELECT * FROM ep"""
+
+REVENUE_BY_COUNTRY_SQL = f"""{_ENRICHED_PURCHASES}
+SELECT country, count(*)::BIGINT AS purchases, count(total_price)::BIGINT AS priced, sum(total_price) AS revenue_eur,
+  coalesce(sum(quantity), 0)::BIGINT AS units FROM ep GROUP BY ALL"""
+
+REVENUE_BY_SECTION_CATEGORY_SQL = f"""{_ENRICHED_PURCHASES}
+SELECT product_section, product_category, count(*)::BIGINT AS purchases, sum(total_price) AS revenue_eur,
+  coalesce(sum(quantity), 0)::BIGINT AS units FROM ep GROUP BY ALL"""
+
+AVERAGE_ORDER_VALUE_BY_COUNTRY_SQL = f"""{_ENRICHED_PURCHASES}
+SELECT country, count(total_price)::BIGINT AS orders, avg(total_price) AS avg_total_price, max(total_price) AS max_total_price
+FROM ep GROUP BY ALL"""
+
+PAYMENT_METHOD_MIX_SQL = f"""{_ENRICHED_PURCHASES}, c AS (
+  SELECT country, payment_method, count(*)::BIGINT AS purchases, sum(total_price) AS revenue_eur FROM ep GROUP BY ALL)
+SELECT *, 100.0 * purchases / sum(purchases) OVER (PARTITION BY country) AS share_pct FROM c"""
+
+SHIPPING_COST_BY_METHOD_SQL = f"""WITH {EVENTS}, s AS (SELECT shipping_method, {eur("shipping_cost")} AS cost FROM ok_events WHERE NOT is_view)
+SELECT shipping_method, count(*)::BIGINT AS purchases, count(*) FILTER (WHERE cost = 0)::BIGINT AS free_shipping,
+  avg(cost) AS avg_shipping_eur, max(cost) AS max_shipping_eur FROM s GROUP BY ALL"""
+
+CURRENCY_LABEL_AUDIT_SQL = f"""WITH {EVENTS}
+SELECT topic, currency, count(*)::BIGINT AS records, sum(product_price) AS sum_price_sent,
+  sum({eur("product_price")}) AS sum_price_eur FROM ok_events GROUP BY ALL"""

@@ -18,6 +18,10 @@ from shopflow.functions.wire import with_decoded
 from shopflow.operators.events import ENRICHED_VIEW_COLUMNS
 from shopflow.operators.geo import IpLocator
 from shopflow.schemas import PURCHASE_TOPIC, VIEW_SCHEMA, VIEW_TOPIC
+from shopflow.plans.activity import PURCHASES_BY_COUNTRY_CATEGORY_SQL, VIEWS_BY_COUNTRY_CATEGORY_SQL
+from shopflow.plans.records import QUARANTINE_BAD_PAYLOADS_SQL
+from shopflow.plans.revenue import ENRICHED_VIEWS_SQL
+from shopflow.plans.sqlbase import LOCATED
 from shopflow.session import fresh_work_dir
 from shopflow.sources.messages import MessageFiles
 from shopflow.sources.tables import read_ip_ranges, read_wire_records
@@ -182,3 +186,20 @@ def upsert_running_totals(spark: SparkSession, root: str) -> DataFrame:
     if totals is None:
         return spark.createDataFrame([], "stream string, country string, product_category string, total long")
     return totals.select("stream", "country", "product_category", "total")
+
+
+# -- reference SQL (DuckDB): streamed results equal the batch results ---------------------------
+
+STREAM_VIEW_COUNTS_SQL = VIEWS_BY_COUNTRY_CATEGORY_SQL
+STREAM_PURCHASE_COUNTS_SQL = PURCHASES_BY_COUNTRY_CATEGORY_SQL
+
+BOTH_STREAM_TOTALS_SQL = f"""WITH {LOCATED}
+SELECT CASE WHEN is_view THEN 'view' ELSE 'purchase' END AS stream, country, product_category, count(*)::BIGINT AS total
+FROM located GROUP BY ALL"""
+
+PARQUET_COUNT_SINK_SQL = f"""WITH {LOCATED}
+SELECT 0::BIGINT AS batch_id, country, product_category, count(*)::BIGINT AS total_views FROM located WHERE is_view GROUP BY ALL"""
+
+STREAM_SOURCE_REPLAY_SQL = "SELECT topic, kafka_partition, kafka_offset, broker_ts, record_key, payload FROM wire_records"
+STREAM_ENRICHED_VIEWS_SQL = ENRICHED_VIEWS_SQL
+STREAM_QUARANTINE_BAD_PAYLOADS_SQL = QUARANTINE_BAD_PAYLOADS_SQL

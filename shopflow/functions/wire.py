@@ -90,7 +90,11 @@ def with_decoded(df: DataFrame, payload_col: str, schema: StructType, keep: list
     keep = list(df.columns) if keep is None else list(keep)
     text = payload_text(F.col(payload_col))
     parsed = df.select(*keep, text.alias("__text"), F.from_json(text, _parse_schema(schema), _JSON_OPTIONS).alias("__parsed"))
-    checked = parsed.select(*keep, "__parsed", _is_one_object(F.col("__text"), F.col("__parsed")).alias("__ok"))
+    # Exactly one row out per row in.  Filters on decoded fields stay above this
+    # generator, so Catalyst cannot copy the parse into a pushed-down filter (which
+    # would parse every payload twice, possibly before the scan is spread out).
+    fenced = parsed.select(*keep, F.inline(F.array(F.struct(F.col("__text").alias("__text"), F.col("__parsed").alias("__parsed")))))
+    checked = fenced.select(*keep, "__parsed", _is_one_object(F.col("__text"), F.col("__parsed")).alias("__ok"))
     fields = []
     for f in schema.fields:
         value = F.col("__parsed")[f.name]

@@ -69,7 +69,8 @@ def range_segments(ranges: DataFrame) -> DataFrame:
     segment takes the location of the covering range with the greatest ip_start,
     then the smallest range_id.
     """
-    pieces = _pieces(ranges)
+    # Every step below is keyed by block, so this one exchange serves them all.
+    pieces = _pieces(ranges).repartition("block")
     ordered = Window.partitionBy("block").orderBy("p_lo", "p_hi", "range_id")
     prev_end = F.max("p_hi").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(prev_end.isNull() | (F.col("p_lo") > prev_end), 1).otherwise(0)

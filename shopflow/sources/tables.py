@@ -35,7 +35,8 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash on the record position: deterministic on retry and needs no sort.
+        return df.repartition(cores, "kafka_partition", "kafka_offset")
     return df
 
 

@@ -54,8 +54,10 @@ def windowed_counts(
 ) -> DataFrame:
     """Event-time counts per (window, stream, country, category), closed by a watermark.
 
-    Records arriving later than ``delay`` behind the newest event time seen are
-    dropped by the watermark; a window is emitted once the watermark passes its end.
+    The watermark trails the newest event time seen by ``delay``.  A record whose
+    event time is behind the watermark in force when its batch starts (the one
+    computed after the batch before) is dropped; a window is emitted once the
+    watermark reaches its end, and never changes after that.
     """
     records = read_message_stream(spark, source)
     decoded = with_decoded(records, "payload", PURCHASE_SCHEMA, keep=["topic"])

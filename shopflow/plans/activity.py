@@ -40,12 +40,11 @@ def _pct(part: Column, whole: Column) -> Column:
 def share_of_all(df: DataFrame, measure: str, name: str) -> DataFrame:
     """Append 100 * measure / (sum of measure over all rows).
 
-    The total is a distributed aggregate joined back as a single broadcast row,
-    so no task has to see the whole table.
+    The total is a scalar subquery: a distributed (partial, then final)
+    aggregate evaluated once, so no task has to see the whole table.
     """
-    total = df.agg(F.sum(measure).alias("__total")).withColumn("__one", F.lit(1))
-    joined = df.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    return joined.withColumn(name, _pct(F.col(measure), F.col("__total"))).drop("__one", "__total")
+    total = df.agg(F.sum(measure)).scalar()
+    return df.withColumn(name, _pct(F.col(measure), total))
 
 
 def share_within(df: DataFrame, measure: str, within: list[str], name: str) -> DataFrame:
@@ -171,9 +170,8 @@ def approx_top_products_by_views(spark: SparkSession, root: str, share: float =
     sf = Storefront(spark, root)
     views = successful(sf.views(["response_code", "product_id"])).where(F.col("product_id").isNotNull())
     counts = views.groupBy("product_id").agg(_n().alias("approx_views"))
-    total = views.agg(_n().alias("__n")).withColumn("__one", F.lit(1))
-    joined = counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    return joined.where(F.col("approx_views") > F.lit(share) * F.col("__n")).select("product_id", "approx_views")
+    total = counts.agg(F.sum("approx_views")).scalar()
+    return counts.where(F.col("approx_views") > F.lit(share) * total).select("product_id", "approx_views")
 
 
 # -- visitors ----------------------------------------------------------------------------------

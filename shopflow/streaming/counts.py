@@ -57,10 +57,12 @@ def purchase_batch_counts(purchases: DataFrame, locator: IpLocator, rate: float
 BATCH_PLAN = {VIEW: view_batch_counts, PURCHASE: purchase_batch_counts}
 
 
-def decoded_stream(spark: SparkSession, source: KafkaTopics | MessageFiles, kind: str) -> DataFrame:
+def decoded_stream(
+    spark: SparkSession, source: KafkaTopics | MessageFiles, kind: str, keep: list[str] | None = None
+) -> DataFrame:
     """The topic of ``kind`` as a stream of decoded events (declared schema, every record kept)."""
     records = read_message_stream(spark, source).where(F.col("topic") == F.lit(TOPIC[kind]))
-    return with_decoded(records, "payload", SCHEMA[kind], keep=[])
+    return with_decoded(records, "payload", SCHEMA[kind], keep=keep or [])
 
 
 def has_files(spark: SparkSession, path: str) -> bool:
@@ -90,6 +92,8 @@ class CountSink:
     retried from the checkpoint after a restart.  ``on_error='skip'`` records the
     batch id under ``_skipped_batches`` and goes on; nothing is skipped silently.
     ``after_write`` is called with the batch id once its folder is written.
+    ``preview_rows`` > 0 prints that many count rows per batch; the counts are then
+    persisted for the batch so the preview and the write share one computation.
     """
 
     def __init__(
@@ -98,6 +102,7 @@ class CountSink:
         plan: Callable[[DataFrame], DataFrame],
         on_error: str = "fail",
         after_write: Callable[[int], None] | None = None,
+        preview_rows: int = 0,
     ):
         if on_error not in ("fail", "skip"):
             raise ValueError("on_error must be 'fail' or 'skip'")
@@ -105,13 +110,23 @@ class CountSink:
         self.plan = plan
         self.on_error = on_error
         self.after_write = after_write
+        self.preview_rows = preview_rows
 
     def batch_path(self, batch_id: int) -> str:
         return os.path.join(self.out, f"batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            self.plan(batch).write.mode("overwrite").parquet(self.batch_path(batch_id))
+            counts = self.plan(batch)
+            if self.preview_rows > 0:
+                counts = counts.persist()
+                print(f"batch {batch_id} of {self.out}")
+                counts.show(self.preview_rows, truncate=False)
+            try:
+                counts.write.mode("overwrite").parquet(self.batch_path(batch_id))
+            finally:
+                if self.preview_rows > 0:
+                    counts.unpersist()
         except Exception as err:
             if self.on_error == "fail":
                 raise

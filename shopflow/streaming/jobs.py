@@ -19,6 +19,7 @@ from shopflow.operators.events import ENRICHED_VIEW_COLUMNS
 from shopflow.operators.geo import IpLocator
 from shopflow.schemas import PURCHASE_TOPIC, VIEW_SCHEMA, VIEW_TOPIC
 from shopflow.plans.activity import PURCHASES_BY_COUNTRY_CATEGORY_SQL, VIEWS_BY_COUNTRY_CATEGORY_SQL
+from shopflow.plans.funnel import PAIR_PURCHASES_WITH_VIEWS_SQL
 from shopflow.plans.records import QUARANTINE_BAD_PAYLOADS_SQL
 from shopflow.plans.revenue import ENRICHED_VIEWS_SQL
 from shopflow.plans.sqlbase import LOCATED
@@ -36,6 +37,7 @@ from shopflow.streaming.counts import (
     start_count_job,
     view_batch_counts,
 )
+from shopflow.streaming.funnel import best_pairs, candidate_pairs
 from shopflow.streaming.tables import append_to_table, enriched_view_stream, quarantine_stream, replay_stream, windowed_counts
 from shopflow.streaming.upsert import read_totals, start_running_totals
 
@@ -172,6 +174,33 @@ def windowed_counts_with_watermark(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_pair_purchases_with_views(spark: SparkSession, root: str, window_s: int = 60) -> DataFrame:
+    """The funnel pairing as a stream-stream join; one row per stored purchase record, read back.
+
+    The stream writes candidate pairs; the best view per purchase is chosen over
+    everything written, then joined back to the stored purchase records so each
+    stored copy of a record appears once.
+    """
+    work = fresh_work_dir(spark, "pair_stream")
+    out, ckpt = os.path.join(work, "candidates"), os.path.join(work, "checkpoint")
+    query = append_to_table(candidate_pairs(spark, stored_topics(root), window_s), out, ckpt, AVAILABLE_NOW)
+    query.awaitTermination()
+    best = best_pairs(spark.read.parquet(out))
+    records = read_wire_records(spark, root).where(F.col("topic") == F.lit(PURCHASE_TOPIC))
+    purchases = records.select(F.col("kafka_partition").alias("pp"), F.col("kafka_offset").alias("po"))
+    joined = purchases.join(
+        best, (F.col("pp") == F.col("purchase_partition")) & (F.col("po") == F.col("purchase_offset")), "left"
+    )
+    return joined.select(
+        F.col("pp").alias("purchase_partition"),
+        F.col("po").alias("purchase_offset"),
+        "view_partition",
+        "view_offset",
+        "view_code",
+        "seconds_between",
+    )
+
+
 def upsert_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Both topics streamed and merged batch by batch into one running totals table."""
     work = fresh_work_dir(spark, "running_totals")
@@ -200,6 +229,7 @@ FROM located GROUP BY ALL"""
 PARQUET_COUNT_SINK_SQL = f"""WITH {LOCATED}
 SELECT 0::BIGINT AS batch_id, country, product_category, count(*)::BIGINT AS total_views FROM located WHERE is_view GROUP BY ALL"""
 
+STREAM_PAIR_PURCHASES_WITH_VIEWS_SQL = PAIR_PURCHASES_WITH_VIEWS_SQL
 STREAM_SOURCE_REPLAY_SQL = "SELECT topic, kafka_partition, kafka_offset, broker_ts, record_key, payload FROM wire_records"
 STREAM_ENRICHED_VIEWS_SQL = ENRICHED_VIEWS_SQL
 STREAM_QUARANTINE_BAD_PAYLOADS_SQL = QUARANTINE_BAD_PAYLOADS_SQL

@@ -35,8 +35,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hash on the record position: deterministic on retry and needs no sort.
-        return df.repartition(cores, "kafka_partition", "kafka_offset")
+        # Hash on a row id rather than on a column: copies of one message share every
+        # column and would all land in one task.  The id depends only on the input
+        # split and row position, so a retried map task sends rows to the same place.
+        row_id = F.monotonically_increasing_id()
+        return df.withColumn("__row", row_id).repartition(cores, "__row").drop("__row")
     return df
 
 

@@ -49,3 +49,14 @@ def test_attach_keeps_every_event(spark):
     assert all(r["in_catalog"] is False for r in out[2:])
     unknown = sorted(r["id"] for r in cat.unknown(events).collect())
     assert unknown == [2, 3, 3]
+
+
+def test_shuffle_join_path_matches_broadcast_path(spark):
+    products = spark.createDataFrame([(i, f"SKU-{i % 50}", f"n{i}", float(i), "t", "USD", "MAN") for i in range(200)], CATALOG_SCHEMA)
+    # A hot product holds most of the events.
+    events = spark.createDataFrame([(i, "SKU-1" if i % 3 else f"SKU-{i % 70}") for i in range(900)], "id long, product_id string")
+    small = Catalog.from_products(products)
+    big = Catalog.from_products(products, limit_bytes=0)
+    a = sorted(map(tuple, small.attach(events).collect()))
+    b = sorted(map(tuple, big.attach(events).collect()))
+    assert a == b and len(a) == 900

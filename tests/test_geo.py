@@ -172,3 +172,19 @@ def test_locate_plan_is_a_hash_join(spark):
         df.explain()
     plan = buf.getvalue()
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_shuffle_join_path_matches_broadcast_path(spark):
+    ranges_rows = _random_ranges(random.Random(21), 120)
+    ranges = spark.createDataFrame(ranges_rows, IP_RANGE_SCHEMA)
+    rng = random.Random(2)
+    # One hot address holds a large share of the events, as a shared proxy would.
+    events = [(i, _ip(rng.randint(0, MAX))) for i in range(600)] + [(1000 + i, "192.0.2.7") for i in range(400)]
+    df = spark.createDataFrame(events, "id long, ip string")
+    small = IpLocator.from_ranges(ranges)
+    big = IpLocator.from_ranges(ranges, limit_bytes=0)
+    assert small.broadcast and not big.broadcast
+    cols = ("id", "city", "region", "country", "loc")
+    a = sorted(tuple(r[c] for c in cols) for r in small.locate(df).collect())
+    b = sorted(tuple(r[c] for c in cols) for r in big.locate(df).collect())
+    assert a == b

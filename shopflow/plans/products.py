@@ -76,3 +76,28 @@ UNKNOWN_SKU_EVENTS_SQL = f"""WITH {EVENTS}
 SELECT product_id, count(*) FILTER (WHERE is_view)::BIGINT AS views, count(*) FILTER (WHERE NOT is_view)::BIGINT AS purchases
 FROM ok_events WHERE product_id IS NULL OR product_id NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)
 GROUP BY ALL"""
+
+
+def products_never_viewed(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog products (first row per SKU) that no successful view asked for.
+
+    An anti join of the catalog against the viewed product ids; the distinct
+    viewed ids are reduced map-side before the shuffle, so a best-selling product
+    costs one row per task, not one per view.
+    """
+    sf = Storefront(spark, root)
+    viewed = (
+        successful(sf.views(["response_code", "product_id"], []))
+        .where(F.col("product_id").isNotNull())
+        .select(F.col("product_id").alias("__viewed"))
+        .distinct()
+    )
+    catalog = first_row_per_sku(sf.products)
+    return catalog.join(viewed, F.col("sku") == F.col("__viewed"), "left_anti").select(
+        "sku", "name", "terms", "section", "price"
+    )
+
+
+PRODUCTS_NEVER_VIEWED_SQL = f"""WITH {EVENTS}, {_FIRST_ROWS}
+SELECT sku, name, terms, section, price FROM first_rows
+WHERE sku NOT IN (SELECT product_id FROM ok_events WHERE is_view AND product_id IS NOT NULL)"""

@@ -259,3 +259,18 @@ SELECT shipping_method, count(*)::BIGINT AS purchases, count(*) FILTER (WHERE co
 CURRENCY_LABEL_AUDIT_SQL = f"""WITH {EVENTS}
 SELECT topic, currency, count(*)::BIGINT AS records, sum(product_price) AS sum_price_sent,
   sum({eur("product_price")}) AS sum_price_eur FROM ok_events GROUP BY ALL"""
+
+
+def daily_revenue_by_country(spark: SparkSession, root: str, rate: float = EUR_RATE) -> DataFrame:
+    """Euro revenue with shipping, orders and units per event date and visitor country."""
+    rows = _located_purchases(Storefront(spark, root), ["timestamp", "quantity"], rate)
+    return rows.groupBy(F.to_date("timestamp").alias("event_date"), "country").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("total_price").alias("revenue_eur"),
+        F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0).cast("long")).alias("units"),
+    )
+
+
+DAILY_REVENUE_BY_COUNTRY_SQL = f"""{_ENRICHED_PURCHASES}
+SELECT CAST(timestamp AS DATE) AS event_date, country, count(*)::BIGINT AS purchases, sum(total_price) AS revenue_eur,
+  coalesce(sum(quantity), 0)::BIGINT AS units FROM ep GROUP BY ALL"""

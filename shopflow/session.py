@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
             current = tempfile.mkdtemp(prefix="shopflow-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()

@@ -16,6 +16,7 @@ from shopflow.operators.catalog import Catalog
 from shopflow.operators.events import decode_events, decode_topic, successful
 from shopflow.operators.geo import IpLocator
 from shopflow.schemas import PURCHASE_TOPIC, VIEW_TOPIC
+from shopflow.session import ensure_utc
 from shopflow.sources.tables import read_count_files, read_ip_ranges, read_products, read_wire_records
 
 
@@ -23,6 +24,7 @@ class Storefront:
     """Tables and lookups of one storefront data folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        ensure_utc(spark)
         self.spark = spark
         self.root = root
 

@@ -37,6 +37,12 @@ def build_session(app_name: str = "shopflow", master: str | None = None, conf: d
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC, which wire timestamps and broker times assume."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

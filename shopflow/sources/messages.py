@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.schemas import WIRE_FILE_SCHEMA, WIRE_SCHEMA
+from shopflow.session import ensure_utc
 from shopflow.sources.tables import conform
 
 
@@ -61,6 +62,7 @@ def read_message_stream(spark: SparkSession, source: KafkaTopics | MessageFiles)
     Kafka's own columns are renamed (partition, offset, timestamp, key, value);
     stored files are read with their declared schema, oldest files first.
     """
+    ensure_utc(spark)
     if isinstance(source, KafkaTopics):
         raw = spark.readStream.format("kafka").options(**kafka_reader_options(source)).load()
         renamed = raw.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopflow.schemas import CATALOG_SCHEMA, COUNT_FILE_SCHEMA, IP_RANGE_SCHEMA, WIRE_SCHEMA
+from shopflow.session import ensure_utc
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -45,6 +46,7 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 def read_wire_records(spark: SparkSession, root: str) -> DataFrame:
     """Delivered messages: topic, partition, offset, broker time, key and payload."""
+    ensure_utc(spark)
     return spread_small_scan(conform(spark.read.parquet(table_path(root, "wire_records")), WIRE_SCHEMA))
 
 
@@ -60,4 +62,5 @@ def read_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def read_count_files(spark: SparkSession, root: str) -> DataFrame:
     """Rows of a stored count folder, one per (file, key)."""
+    ensure_utc(spark)
     return conform(spark.read.parquet(table_path(root, "count_files")), COUNT_FILE_SCHEMA)

@@ -133,7 +133,7 @@ class CountSink:
             log.error("skipping batch %s of %s: %s", batch_id, self.out, err)
             spark = batch.sparkSession
             skipped = spark.createDataFrame([(int(batch_id), str(err)[:2000])], "batch_id long, error string")
-            skipped.write.mode("overwrite").parquet(os.path.join(self.out, "_skipped_batches", f"batch_id={batch_id}"))
+            skipped.write.mode("overwrite").parquet(os.path.join(self.out, "_skipped_batches", f"batch={batch_id}"))
             return
         if self.after_write is not None:
             self.after_write(batch_id)

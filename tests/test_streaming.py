@@ -161,3 +161,28 @@ def test_watermark_drops_late_records(spark, work, ranges):
     # batch 3), so the 09:00 record is dropped.  The 10:00 and 15:00 windows close
     # once the watermark (newest time - 2 h) reaches their end; later ones stay open.
     assert rows == {(datetime(2026, 3, 2, 10, 0), 2), (datetime(2026, 3, 2, 15, 0), 1)}
+
+
+def test_skipped_batches_are_recorded(spark, work):
+    from shopflow.streaming.counts import CountSink
+
+    def failing_plan(batch):
+        raise ValueError("bad batch")
+
+    out = os.path.join(work, "counts")
+    batch = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError):
+        CountSink(out, failing_plan)(batch, 3)
+    CountSink(out, failing_plan, on_error="skip")(batch, 4)
+    skipped = spark.read.parquet(os.path.join(out, "_skipped_batches")).collect()
+    assert [(r["batch_id"], "bad batch" in r["error"]) for r in skipped] == [(4, True)]
+
+
+def test_preview_prints_counts_and_writes_them(spark, work, capsys):
+    from shopflow.streaming.counts import CountSink
+
+    out = os.path.join(work, "counts")
+    batch = spark.createDataFrame([("ES", "jackets", 2)], "country string, product_category string, total_views long")
+    CountSink(out, lambda b: b, preview_rows=5)(batch, 0)
+    assert "batch 0" in capsys.readouterr().out
+    assert spark.read.parquet(out).count() == 1

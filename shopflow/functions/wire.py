@@ -1,9 +1,10 @@
 """Column functions for message payloads: classify, decode, encode and route.
 
-Everything here is a built-in Spark expression, so it runs inside whole-stage
-code generation on the executors.  A payload is parsed once per row: the parse
-result is kept in its own projection, which Catalyst does not inline into the
-many field extractions that read it.
+Everything here is a built-in Spark expression evaluated in the JVM on the
+executors (JSON parsing itself is interpreted rather than code-generated, and
+the field extractions around it are).  A payload is parsed once per row: the
+parse result is kept in its own projection, which Catalyst does not inline into
+the many field extractions that read it.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ _JSON_OPTIONS = {
 
 _SYNTAX_ONLY = StructType([StructField(_CORRUPT, StringType(), True)])
 
-# The object must be the last thing in the text, apart from JSON white space.
-_ENDS_WITH_OBJECT = r"\}[ \t\r\n]*\z"
+# JSON white space, which may follow the object.
+_JSON_SPACE = " \t\r\n"
 
 MISSING = "missing"
 MALFORMED = "malformed"
@@ -41,6 +42,15 @@ def payload_text(payload: Column) -> Column:
     return payload.cast("string")
 
 
+def _ends_with_object(text: Column) -> Column:
+    """The last character other than JSON white space closes an object.
+
+    Trimming touches only the trailing white space, so this costs nothing like a
+    regular-expression scan of a long payload.
+    """
+    return F.endswith(F.rtrim(text, F.lit(_JSON_SPACE)), F.lit("}"))
+
+
 def _parse_schema(schema: StructType) -> StructType:
     # Timestamps are read as text and parsed with the exact wire layout, so a
     # number or a differently formatted text becomes null instead of a guess.
@@ -58,7 +68,7 @@ def _is_one_object(text: Column, parsed: Column) -> Column:
     well-formed object whose values do not fit the field types, so only those rows
     are parsed a second time against an empty schema to tell the two apart.
     """
-    ends_ok = text.rlike(_ENDS_WITH_OBJECT)
+    ends_ok = _ends_with_object(text)
     syntax_only = F.from_json(text, _SYNTAX_ONLY, _JSON_OPTIONS)[_CORRUPT]
     return (
         F.when(parsed.isNull(), F.lit(False))
@@ -71,7 +81,7 @@ def payload_problem(payload: Column) -> Column:
     """'missing' for a null or empty payload, 'malformed' when it is not one JSON object, else null."""
     text = payload_text(payload)
     parsed = F.from_json(text, _SYNTAX_ONLY, _JSON_OPTIONS)
-    ok = F.when(parsed.isNull(), F.lit(False)).otherwise(parsed[_CORRUPT].isNull() & text.rlike(_ENDS_WITH_OBJECT))
+    ok = F.when(parsed.isNull(), F.lit(False)).otherwise(parsed[_CORRUPT].isNull() & _ends_with_object(text))
     return (
         F.when(payload.isNull() | (F.length(payload) == 0), F.lit(MISSING))
         .when(~ok, F.lit(MALFORMED))

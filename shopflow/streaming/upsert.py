@@ -20,7 +20,7 @@ from shopflow.functions.wire import with_decoded
 from shopflow.operators.geo import IpLocator
 from shopflow.schemas import EUR_RATE, PURCHASE_SCHEMA, PURCHASE_TOPIC, VIEW_TOPIC
 from shopflow.sources.messages import KafkaTopics, MessageFiles, read_message_stream
-from shopflow.streaming.counts import COUNT_KEYS, PURCHASE, VIEW, purchase_batch_counts, view_batch_counts
+from shopflow.streaming.counts import COUNT_KEYS, PURCHASE, VIEW, ensure_paired, purchase_batch_counts, view_batch_counts
 
 TOTAL_KEYS = ["stream", *COUNT_KEYS]
 _SCHEMA = "stream string, country string, product_category string, total long, applied_batch long, version long"
@@ -89,7 +89,12 @@ def start_running_totals(
     rate: float = EUR_RATE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Stream both topics and merge every batch into the totals table at ``path``."""
+    """Stream both topics and merge every batch into the totals table at ``path``.
+
+    Like the count jobs, it refuses a new checkpoint on a totals folder that
+    already holds versions: batch ids would restart at 0 beside newer versions.
+    """
+    ensure_paired(spark, path, checkpoint)
     stream = read_message_stream(spark, source).select("topic", "payload", "kafka_partition", "kafka_offset")
     writer = stream.writeStream.foreachBatch(TotalsMerger(path, locator, rate)).option("checkpointLocation", checkpoint)
     if trigger:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopflow.functions.wire import encode_json, payload_problem, with_decoded
@@ -128,3 +130,47 @@ def test_encode_then_decode_restores_fields(spark):
     first = {r["kafka_offset"]: r for r in decoded.collect()}
     second = {r["kafka_offset"]: r for r in redecoded.collect()}
     assert first == second
+
+
+def _expected(value, kind):
+    """What a decoded field should hold for a JSON value, by the decoding rules."""
+    if value is None:
+        return None
+    if kind == "text":
+        if isinstance(value, bool):
+            return "true" if value else "false"
+        if isinstance(value, int):
+            return str(value)
+        return value
+    if kind == "int":
+        if isinstance(value, bool) or not isinstance(value, int):
+            return None
+        return value if -(2**31) <= value < 2**31 else None
+    if kind == "double":
+        if isinstance(value, bool) or not isinstance(value, (int, float)):
+            return None
+        return float(value)
+    return None
+
+
+_values = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**40), max_value=2**40),
+    st.floats(allow_nan=False, allow_infinity=False, width=64),
+    st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)), max_size=12),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.fixed_dictionaries({}, optional={"product_name": _values, "response_code": _values, "product_price": _values}),
+                min_size=1, max_size=15))
+def test_generated_payloads_follow_the_field_rules(spark, objects):
+    got = _decode(spark, objects)
+    for i, obj in enumerate(objects):
+        row = got[i]
+        name = obj.get("product_name")
+        if not isinstance(name, float):  # fractional numbers in text fields are re-printed by the parser
+            assert row["product_name"] == _expected(name, "text"), obj
+        assert row["response_code"] == _expected(obj.get("response_code"), "int"), obj
+        assert row["product_price"] == _expected(obj.get("product_price"), "double"), obj

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.wire import with_decoded
-from shopflow.operators.events import ENRICHED_VIEW_COLUMNS
+from shopflow.operators.events import ENRICHED_PURCHASE_COLUMNS, ENRICHED_VIEW_COLUMNS
 from shopflow.operators.geo import IpLocator
 from shopflow.schemas import PURCHASE_TOPIC, VIEW_SCHEMA, VIEW_TOPIC
 from shopflow.plans.activity import PURCHASES_BY_COUNTRY_CATEGORY_SQL, VIEWS_BY_COUNTRY_CATEGORY_SQL
 from shopflow.plans.funnel import PAIR_PURCHASES_WITH_VIEWS_SQL
 from shopflow.plans.records import QUARANTINE_BAD_PAYLOADS_SQL
-from shopflow.plans.revenue import ENRICHED_VIEWS_SQL
+from shopflow.plans.revenue import ENRICHED_PURCHASES_SQL, ENRICHED_VIEWS_SQL
 from shopflow.plans.sqlbase import LOCATED
 from shopflow.session import fresh_work_dir
 from shopflow.sources.messages import MessageFiles
@@ -38,7 +38,7 @@ from shopflow.streaming.counts import (
     view_batch_counts,
 )
 from shopflow.streaming.funnel import best_pairs, candidate_pairs
-from shopflow.streaming.tables import append_to_table, enriched_view_stream, quarantine_stream, replay_stream, windowed_counts
+from shopflow.streaming.tables import append_to_table, enriched_purchase_stream, enriched_view_stream, quarantine_stream, replay_stream, windowed_counts
 from shopflow.streaming.upsert import read_totals, start_running_totals
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -155,6 +155,16 @@ def stream_enriched_views(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*ENRICHED_VIEW_COLUMNS)
 
 
+def stream_enriched_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched successful purchases streamed into their own table, read back."""
+    work = fresh_work_dir(spark, "enriched_purchase_stream")
+    out, ckpt = os.path.join(work, "enriched_purchases"), os.path.join(work, "checkpoint")
+    locator = IpLocator.from_ranges(read_ip_ranges(spark, root))
+    query = append_to_table(enriched_purchase_stream(spark, stored_topics(root), locator), out, ckpt, AVAILABLE_NOW)
+    query.awaitTermination()
+    return spark.read.parquet(out).select(*ENRICHED_PURCHASE_COLUMNS)
+
+
 def stream_quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Undecodable records streamed into the quarantine table, read back."""
     work = fresh_work_dir(spark, "quarantine_stream")
@@ -232,4 +242,5 @@ SELECT 0::BIGINT AS batch_id, country, product_category, count(*)::BIGINT AS tot
 STREAM_PAIR_PURCHASES_WITH_VIEWS_SQL = PAIR_PURCHASES_WITH_VIEWS_SQL
 STREAM_SOURCE_REPLAY_SQL = "SELECT topic, kafka_partition, kafka_offset, broker_ts, record_key, payload FROM wire_records"
 STREAM_ENRICHED_VIEWS_SQL = ENRICHED_VIEWS_SQL
+STREAM_ENRICHED_PURCHASES_SQL = ENRICHED_PURCHASES_SQL
 STREAM_QUARANTINE_BAD_PAYLOADS_SQL = QUARANTINE_BAD_PAYLOADS_SQL

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.wire import with_decoded
-from shopflow.operators.events import enrich_views, successful
+from shopflow.operators.events import enrich_purchases, enrich_views, successful
 from shopflow.operators.geo import IpLocator
 from shopflow.plans.records import quarantine_table
 from shopflow.schemas import EUR_RATE, PURCHASE_SCHEMA, PURCHASE_TOPIC, VIEW_SCHEMA, VIEW_TOPIC
@@ -40,6 +40,12 @@ def enriched_view_stream(spark: SparkSession, source: KafkaTopics | MessageFiles
     return enrich_views(with_decoded(records, "payload", VIEW_SCHEMA, keep=[]), locator, rate)
 
 
+def enriched_purchase_stream(spark: SparkSession, source: KafkaTopics | MessageFiles, locator: IpLocator, rate: float = EUR_RATE) -> DataFrame:
+    """Enriched successful purchases as a stream: euro amounts, total with shipping and location."""
+    records = read_message_stream(spark, source).where(F.col("topic") == F.lit(PURCHASE_TOPIC))
+    return enrich_purchases(with_decoded(records, "payload", PURCHASE_SCHEMA, keep=[]), locator, rate)
+
+
 def quarantine_stream(spark: SparkSession, source: KafkaTopics | MessageFiles) -> DataFrame:
     """Records whose payload is missing or not one JSON object, as a stream."""
     return quarantine_table(read_message_stream(spark, source))

@@ -46,11 +46,11 @@ class Storefront:
 
     @cached_property
     def locator(self) -> IpLocator:
-        return IpLocator.from_ranges(self.ip_ranges)
+        return IpLocator.shared(self.ip_ranges)
 
     @cached_property
     def catalog(self) -> Catalog:
-        return Catalog.from_products(self.products)
+        return Catalog.shared(self.products)
 
     def views(self, fields: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
         """Decoded records of the view topic."""

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.operators.joins import DEFAULT_BROADCAST_LIMIT, SizeBound, measure
+from shopflow.operators.joins import DEFAULT_BROADCAST_LIMIT, SessionLookups, SizeBound, measure
 
 CATALOG_FIELDS = ("name", "price", "terms", "currency", "section")
+_TEXT = ("sku", "name", "terms", "currency", "section")
 # Event product fields filled from the catalog, in the same order as CATALOG_FIELDS.
 EVENT_PRODUCT_FIELDS = ("product_name", "product_price", "product_category", "currency", "product_section")
 
@@ -40,9 +41,28 @@ class Catalog:
 
     @classmethod
     def from_products(cls, products: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> "Catalog":
-        bound = measure(products, None, ("sku", "name", "terms", "currency", "section"), fixed_bytes=48)
+        """First rows per SKU; the broadcast bound is measured from the catalog rows."""
+        bound = measure(products, None, _TEXT, fixed_bytes=48)
         return cls(first_row_per_sku(products), bound, limit_bytes)
 
+    @classmethod
+    def built(cls, products: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> "Catalog":
+        """First rows per SKU built once and cached; the bound is the cached table's exact size."""
+        table = first_row_per_sku(products).persist()
+        return cls(table, measure(table, None, _TEXT, fixed_bytes=48), limit_bytes)
+
+    @classmethod
+    def shared(cls, products: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> "Catalog":
+        """The session's built catalog for these catalog files (built on first use)."""
+        return SessionLookups.get(
+            f"catalog:{limit_bytes}",
+            products,
+            lambda cacheable: cls.built(products, limit_bytes) if cacheable else cls.from_products(products, limit_bytes),
+        )
+
+    def release(self) -> None:
+        self.table.unpersist()
+
     def _lookup(self, cols: list) -> DataFrame:
         lookup = self.table.select(*cols)
         return F.broadcast(lookup) if self.bound.fits(self.limit_bytes) else lookup

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.ip import ip_version, is_ipv4, is_ipv6, ipv4_number
-from shopflow.operators.joins import DEFAULT_BROADCAST_LIMIT, SizeBound, measure
+from shopflow.operators.joins import DEFAULT_BROADCAST_LIMIT, SessionLookups, SizeBound, measure
 from shopflow.schemas import LOCATION_FIELDS, UNKNOWN, UNKNOWN_LOC
 
 BLOCK_BITS = 16
@@ -131,8 +131,27 @@ class IpLocator:
 
     @classmethod
     def from_ranges(cls, ranges: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> "IpLocator":
+        """Segments built from ``ranges``; the broadcast bound is measured from the ranges."""
         return cls(range_segments(ranges), segment_bound(ranges), limit_bytes)
 
+    @classmethod
+    def built(cls, ranges: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> "IpLocator":
+        """Segments built once and cached; the bound is the cached table's exact size."""
+        segments = range_segments(ranges).persist()
+        return cls(segments, measure(segments, None, LOCATION_FIELDS, fixed_bytes=48), limit_bytes)
+
+    @classmethod
+    def shared(cls, ranges: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> "IpLocator":
+        """The session's built locator for these range files (built on first use)."""
+        return SessionLookups.get(
+            f"ip_segments:{limit_bytes}",
+            ranges,
+            lambda cacheable: cls.built(ranges, limit_bytes) if cacheable else cls.from_ranges(ranges, limit_bytes),
+        )
+
+    def release(self) -> None:
+        self.segments.unpersist()
+
     @property
     def broadcast(self) -> bool:
         return self.bound.fits(self.limit_bytes)

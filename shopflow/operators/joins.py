@@ -8,7 +8,9 @@ all events).
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +47,51 @@ def measure(df: DataFrame, row_factor: Column | None = None, text_cols: tuple[st
     return SizeBound(int(row["rows"]), int(row["bytes"]))
 
 
-def lookup_join(
-    events: DataFrame,
-    lookup: DataFrame,
-    on: Column | list[str] | str,
-    bound: SizeBound,
-    how: str = "left",
-    limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
-    """Join ``events`` to ``lookup``, broadcasting the lookup side when ``bound`` allows it."""
-    right = F.broadcast(lookup) if bound.fits(limit_bytes) else lookup
-    return events.join(right, on, how)
+def file_signature(df: DataFrame) -> tuple | None:
+    """(path, size, modification time) of every input file of ``df``; None without input files.
+
+    Local files are checked with ``os.stat``; other file systems through Spark's
+    file listing, so any change to the files gives a new signature.
+    """
+    files = sorted(df.inputFiles())
+    if not files:
+        return None
+    if all(f.startswith("file:") for f in files):
+        out = []
+        for f in files:
+            st = os.stat(unquote(urlparse(f).path))
+            out.append((f, st.st_size, st.st_mtime_ns))
+        return tuple(out)
+    listing = df.sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in listing.collect()))
+
+
+class SessionLookups:
+    """Lookup tables built once per session for an unchanged set of input files.
+
+    Building a lookup (address segments, first catalog rows) and measuring it
+    costs a few small jobs; jobs that read the same range or catalog files reuse
+    the cached table instead.  The cache is keyed by the session, the kind of
+    lookup, the source plan (so a filtered table is a different source) and the
+    files' signature (so changed files are rebuilt).  Tables built from data
+    without input files are never shared.
+    """
+
+    _built: dict = {}
+
+    @classmethod
+    def get(cls, kind: str, source: DataFrame, build):
+        signature = file_signature(source)
+        if signature is None:
+            return build(False)
+        key = (source.sparkSession.sparkContext.applicationId, kind, source.semanticHash(), signature)
+        if key not in cls._built:
+            cls._built[key] = build(True)
+        return cls._built[key]
+
+    @classmethod
+    def clear(cls) -> None:
+        """Drop every shared lookup table and free its cache."""
+        for lookup in cls._built.values():
+            lookup.release()
+        cls._built.clear()

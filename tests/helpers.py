@@ -38,20 +38,31 @@ def multiset(rows) -> Counter:
     return Counter(tuple(norm(v) for v in r) for r in rows)
 
 
+def _raw(value):
+    if isinstance(value, (bytearray, memoryview)):
+        return bytes(value)
+    return value
+
+
 def same_rows(spark_rows, other_rows, rel_tol: float = 1e-9) -> tuple[bool, str]:
-    """Compare two row lists as multisets, doubles within ``rel_tol``."""
+    """Compare two row lists as multisets, doubles within ``rel_tol``.
+
+    Rows are ordered by their values with doubles rounded (so both sides sort
+    alike), then compared value by value without rounding.
+    """
     def key(r):
-        return tuple((v is None, type(v).__name__, str(v)) for v in r)
+        return tuple((v is None, type(v).__name__, str(norm(v))) for v in r)
 
-    a = sorted([tuple(norm(v) for v in r) for r in spark_rows], key=key)
-    b = sorted([tuple(norm(v) for v in r) for r in other_rows], key=key)
+    a = sorted([tuple(_raw(v) for v in r) for r in spark_rows], key=key)
+    b = sorted([tuple(_raw(v) for v in r) for r in other_rows], key=key)
     if len(a) != len(b):
         return False, f"{len(a)} rows vs {len(b)}"
     for x, y in zip(a, b):
         for p, q in zip(x, y):
             if p == q:
                 continue
-            if isinstance(p, float) and isinstance(q, float) and abs(p - q) <= rel_tol * max(1.0, abs(p), abs(q)):
-                continue
+            if isinstance(p, float) and isinstance(q, float):
+                if (math.isnan(p) and math.isnan(q)) or abs(p - q) <= rel_tol * max(1.0, abs(p), abs(q)):
+                    continue
             return False, f"first difference: {x} vs {y}"
     return True, ""

@@ -188,3 +188,20 @@ def test_shuffle_join_path_matches_broadcast_path(spark):
     a = sorted(tuple(r[c] for c in cols) for r in small.locate(df).collect())
     b = sorted(tuple(r[c] for c in cols) for r in big.locate(df).collect())
     assert a == b
+
+
+def test_shared_locator_follows_its_source(spark, work):
+    from shopflow.operators.joins import SessionLookups
+
+    rows = [(1, 0, 100, "a", "r", "A", "0,1"), (2, 200, 300, "b", "r", "B", "0,2")]
+    path = f"{work}/shared.parquet"
+    pd.DataFrame(rows, columns=[f.name for f in IP_RANGE_SCHEMA.fields]).to_parquet(path)
+    ranges = spark.read.parquet(path)
+    first = IpLocator.shared(ranges)
+    assert IpLocator.shared(spark.read.parquet(path)) is first
+    only_b = IpLocator.shared(ranges.where("country = 'B'"))
+    assert only_b is not first
+    probe = spark.createDataFrame([(1, "0.0.0.50")], "id long, ip string")
+    assert only_b.locate(probe).first()["country"] == "Unknown"
+    assert first.locate(probe).first()["country"] == "A"
+    SessionLookups.clear()

@@ -141,12 +141,19 @@ class IpLocator:
         return cls(segments, measure(segments, None, LOCATION_FIELDS, fixed_bytes=48), limit_bytes)
 
     @classmethod
-    def shared(cls, ranges: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> "IpLocator":
-        """The session's built locator for these range files (built on first use)."""
+    def shared(cls, ranges: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT, reused: bool = False) -> "IpLocator":
+        """The session's built locator for these range files (built on first use).
+
+        Ranges that do not come from files are not shared; they are built and
+        cached privately when ``reused`` (a streaming job locating every batch),
+        and planned lazily otherwise.
+        """
         return SessionLookups.get(
             f"ip_segments:{limit_bytes}",
             ranges,
-            lambda cacheable: cls.built(ranges, limit_bytes) if cacheable else cls.from_ranges(ranges, limit_bytes),
+            lambda cacheable: cls.built(ranges, limit_bytes)
+            if cacheable or reused
+            else cls.from_ranges(ranges, limit_bytes),
         )
 
     def release(self) -> None:

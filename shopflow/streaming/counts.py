@@ -214,7 +214,8 @@ def run_both_streams(
     failure is raised.
     """
     jobs = both_jobs(root)
-    locator = IpLocator.from_ranges(ranges).cache()
+    # Built and cached once per session, so every micro-batch reuses the segments.
+    locator = IpLocator.shared(ranges, reused=True)
     print_schemas(spark, source)
     queries: list[StreamingQuery] = []
     try:
@@ -226,7 +227,6 @@ def run_both_streams(
         for q in queries:
             if q.isActive:
                 q.stop()
-        locator.segments.unpersist()
     return jobs
 
 

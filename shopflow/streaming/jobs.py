@@ -53,14 +53,11 @@ def stored_topics(root: str, max_files_per_trigger: int | None = None) -> Messag
 def _run_one(spark: SparkSession, root: str, kind: str) -> DataFrame:
     work = fresh_work_dir(spark, f"stream_{kind}_counts")
     job = CountJob(kind, os.path.join(work, "counts"), os.path.join(work, "checkpoint"))
-    locator = IpLocator.from_ranges(read_ip_ranges(spark, root)).cache()
-    try:
-        query = start_count_job(spark, stored_topics(root), job, locator, trigger=AVAILABLE_NOW)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    finally:
-        locator.segments.unpersist()
+    locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
+    query = start_count_job(spark, stored_topics(root), job, locator, trigger=AVAILABLE_NOW)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return read_count_table(spark, job.out, kind)
 
 
@@ -126,7 +123,7 @@ def parquet_count_sink(spark: SparkSession, root: str) -> DataFrame:
     The retry replaces the batch folder, so the table read back holds each key once.
     """
     out = os.path.join(fresh_work_dir(spark, "count_sink"), "counts")
-    locator = IpLocator.from_ranges(read_ip_ranges(spark, root))
+    locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
     wire = read_wire_records(spark, root).where(F.col("topic") == F.lit(VIEW_TOPIC))
     batch = with_decoded(wire, "payload", VIEW_SCHEMA, keep=[])
     sink = CountSink(out, lambda b: view_batch_counts(b, locator))
@@ -149,7 +146,7 @@ def stream_enriched_views(spark: SparkSession, root: str) -> DataFrame:
     """Enriched successful views streamed into their own table, read back."""
     work = fresh_work_dir(spark, "enriched_view_stream")
     out, ckpt = os.path.join(work, "enriched_views"), os.path.join(work, "checkpoint")
-    locator = IpLocator.from_ranges(read_ip_ranges(spark, root))
+    locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
     query = append_to_table(enriched_view_stream(spark, stored_topics(root), locator), out, ckpt, AVAILABLE_NOW)
     query.awaitTermination()
     return spark.read.parquet(out).select(*ENRICHED_VIEW_COLUMNS)
@@ -159,7 +156,7 @@ def stream_enriched_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Enriched successful purchases streamed into their own table, read back."""
     work = fresh_work_dir(spark, "enriched_purchase_stream")
     out, ckpt = os.path.join(work, "enriched_purchases"), os.path.join(work, "checkpoint")
-    locator = IpLocator.from_ranges(read_ip_ranges(spark, root))
+    locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
     query = append_to_table(enriched_purchase_stream(spark, stored_topics(root), locator), out, ckpt, AVAILABLE_NOW)
     query.awaitTermination()
     return spark.read.parquet(out).select(*ENRICHED_PURCHASE_COLUMNS)
@@ -178,7 +175,7 @@ def windowed_counts_with_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event-time counts streamed with a watermark; the windows emitted so far, read back."""
     work = fresh_work_dir(spark, "windowed_counts")
     out, ckpt = os.path.join(work, "windows"), os.path.join(work, "checkpoint")
-    locator = IpLocator.from_ranges(read_ip_ranges(spark, root))
+    locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
     query = append_to_table(windowed_counts(spark, stored_topics(root), locator), out, ckpt, AVAILABLE_NOW)
     query.awaitTermination()
     return spark.read.parquet(out)
@@ -215,12 +212,9 @@ def upsert_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Both topics streamed and merged batch by batch into one running totals table."""
     work = fresh_work_dir(spark, "running_totals")
     path, ckpt = os.path.join(work, "totals"), os.path.join(work, "checkpoint")
-    locator = IpLocator.from_ranges(read_ip_ranges(spark, root)).cache()
-    try:
-        query = start_running_totals(spark, stored_topics(root), locator, path, ckpt, trigger=AVAILABLE_NOW)
-        query.awaitTermination()
-    finally:
-        locator.segments.unpersist()
+    locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
+    query = start_running_totals(spark, stored_topics(root), locator, path, ckpt, trigger=AVAILABLE_NOW)
+    query.awaitTermination()
     totals = read_totals(spark, path)
     if totals is None:
         return spark.createDataFrame([], "stream string, country string, product_category string, total long")

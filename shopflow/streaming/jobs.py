@@ -32,6 +32,7 @@ from shopflow.streaming.counts import (
     CountJob,
     CountSink,
     both_totals,
+    print_schemas,
     read_count_table,
     run_both_streams,
     start_count_job,
@@ -54,6 +55,7 @@ def _run_one(spark: SparkSession, root: str, kind: str) -> DataFrame:
     work = fresh_work_dir(spark, f"stream_{kind}_counts")
     job = CountJob(kind, os.path.join(work, "counts"), os.path.join(work, "checkpoint"))
     locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
+    print_schemas(spark, stored_topics(root))
     query = start_count_job(spark, stored_topics(root), job, locator, trigger=AVAILABLE_NOW)
     query.awaitTermination()
     if query.exception() is not None:

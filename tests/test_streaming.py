@@ -186,3 +186,17 @@ def test_preview_prints_counts_and_writes_them(spark, work, capsys):
     CountSink(out, lambda b: b, preview_rows=5)(batch, 0)
     assert "batch 0" in capsys.readouterr().out
     assert spark.read.parquet(out).count() == 1
+
+
+def test_daily_snapshot_rewrites_only_the_dates_given(spark, work):
+    from datetime import date
+
+    from shopflow.plans.activity import read_daily_snapshot, write_daily_snapshot
+
+    schema = "event_date date, country string, product_category string, total_views long, total_purchases long"
+    path = os.path.join(work, "daily")
+    first = [(date(2026, 3, 2), "ES", "jackets", 5, 1), (date(2026, 3, 3), "ES", "jackets", 7, 2), (None, "FR", None, 1, 0)]
+    write_daily_snapshot(spark.createDataFrame(first, schema), path)
+    write_daily_snapshot(spark.createDataFrame([(date(2026, 3, 3), "ES", "jackets", 9, 3)], schema), path)
+    got = {tuple(r) for r in read_daily_snapshot(spark, path).collect()}
+    assert got == {(date(2026, 3, 2), "ES", "jackets", 5, 1), (date(2026, 3, 3), "ES", "jackets", 9, 3), (None, "FR", None, 1, 0)}

@@ -379,3 +379,8 @@ SELECT window_start, product_category, count(*)::BIGINT AS views FROM spread GRO
 DAILY_ACTIVITY_SNAPSHOT_SQL = f"""WITH {LOCATED}
 SELECT CAST(timestamp AS DATE) AS event_date, country, product_category,
   {_VIEW_N} AS total_views, {_BUY_N} AS total_purchases FROM located GROUP BY ALL"""
+
+# The exact heavy hitters; the approximate query is held to these within its allowed error.
+APPROX_TOP_PRODUCTS_BY_VIEWS_SQL = f"""WITH {EVENTS}, c AS (
+  SELECT product_id, count(*)::BIGINT AS approx_views FROM ok_events WHERE is_view AND product_id IS NOT NULL GROUP BY ALL)
+SELECT product_id, approx_views FROM c WHERE approx_views > 0.01 * (SELECT sum(approx_views) FROM c)"""

@@ -43,7 +43,7 @@ def test_pairing_matches_brute_force(spark):
 
 
 def test_bucket_edges(spark):
-    # A view just before a bucket border pairs with a purchase just after it.
+    # A view just before a one-minute border pairs with a purchase just after it.
     border = datetime(2026, 3, 2, 0, 10, 0)
     views = [("u", "p", border - timedelta(seconds=30), 0, 1, 200), ("u", "p", border - timedelta(seconds=90), 0, 2, 200)]
     purchases = [("u", "p", border + timedelta(seconds=20), 0, 10, 200), ("u", "p", border + timedelta(seconds=31), 0, 11, 200)]

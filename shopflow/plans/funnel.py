@@ -1,13 +1,14 @@
 """Funnel: pair each purchase with the view the same visitor sent for the same product just before.
 
-Pairing never forms view-purchase pairs.  Time is cut into buckets one window
-long.  Inside a bucket, views and purchases of a (user, product) are put in one
-time-ordered sequence and each purchase takes the last view at or before it;
-that view is always inside the window.  A purchase with no earlier view in its
-own bucket takes the last view of the bucket before, found by an aggregate
-(one row per user, product and bucket) and an equi-join, and keeps it only if it
-lies within the window.  So no task holds more than one window of one
-visitor's events for one product, however hot that visitor is.
+Pairing never forms view-purchase pairs.  Views and purchases of a (user,
+product) are put in one time-ordered sequence and each purchase takes the last
+view at or before it; if that view is older than the window there is no pair.
+The sequence is cut into time buckets so that a visitor with a great many
+events is spread over many tasks: a view is copied into the next bucket only
+when it lies within one window of that bucket's start, which is exactly when a
+purchase there could pair with it.  By default a bucket is one window long, so
+a task never holds more than two windows of one visitor's events for one
+product; every view is then sent twice, and payloads are still parsed once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ _US = 1_000_000
 
 
 def pair_purchases_with_views_df(
-    views: DataFrame, purchases: DataFrame, window_s: int = 60, carry: tuple[str, ...] = ()
+    views: DataFrame,
+    purchases: DataFrame,
+    window_s: int = 60,
+    bucket_s: int | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per purchase with its paired view's partition, offset, code and distance in seconds.
 
@@ -32,63 +37,56 @@ def pair_purchases_with_views_df(
     purchase time - ``window_s`` <= t <= purchase time the latest wins, then the
     smallest partition, then the smallest offset.  Purchases without a candidate
     (or with a null user, product or time) get null view columns.  ``carry``
-    names purchase columns passed through to the output.
+    names purchase columns passed through to the output.  ``bucket_s`` (at least
+    the window, one window by default) trades copied views against group size.
     """
     carry_types = {f.name: f.dataType for f in purchases.schema.fields if f.name in carry}
     no_carry = [F.lit(None).cast(carry_types[c]).alias(c) for c in carry]
+    bucket_s = window_s if bucket_s is None else bucket_s
+    if bucket_s < window_s:
+        raise ValueError("a bucket must be at least one window long")
     keys_present = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("timestamp").isNotNull()
     t = F.unix_micros(F.col("timestamp"))
-    width = F.lit(window_s * _US)
+    bucket_us = F.lit(bucket_s * _US)
+    window_us = F.lit(window_s * _US)
 
     v = views.where(keys_present).select(
         "user_id",
         "product_id",
         t.alias("t"),
-        F.floor(t / width).alias("bucket"),
         F.col("kafka_partition").alias("vp"),
         F.col("kafka_offset").alias("vo"),
         F.col("response_code").alias("vcode"),
     )
+    own = F.floor(F.col("t") / bucket_us)
+    # A view also serves the next bucket when it lies within one window of its start.
+    serves_next = F.col("t") >= (own + 1) * bucket_us - window_us
+    v = v.withColumn("bucket", F.explode(F.when(serves_next, F.array(own, own + 1)).otherwise(F.array(own))))
     view_rows = v.select(
         "user_id", "product_id", "bucket", "t", F.lit(0).alias("is_purchase"), "vp", "vo", "vcode",
         F.lit(None).cast("int").alias("pp"), F.lit(None).cast("long").alias("po"), *no_carry,
     )
-    purchase_rows = purchases.where(keys_present).select(
-        "user_id", "product_id", F.floor(t / width).alias("bucket"), t.alias("t"), F.lit(1).alias("is_purchase"),
+
+    keyed = purchases.where(keys_present)
+    purchase_rows = keyed.select(
+        "user_id", "product_id", F.floor(t / bucket_us).alias("bucket"), t.alias("t"), F.lit(1).alias("is_purchase"),
         F.lit(None).cast("int").alias("vp"), F.lit(None).cast("long").alias("vo"), F.lit(None).cast("int").alias("vcode"),
         F.col("kafka_partition").alias("pp"), F.col("kafka_offset").alias("po"), *carry,
     )
 
-    # Latest view at or before each purchase inside its own bucket (views sort before
-    # purchases at the same time, and among them the smallest partition and offset last).
     seq = Window.partitionBy("user_id", "product_id", "bucket").orderBy(
         "t", "is_purchase", F.col("vp").desc(), F.col("vo").desc()
     ).rowsBetween(Window.unboundedPreceding, 0)
     view_struct = F.when(F.col("is_purchase") == 0, F.struct("t", "vp", "vo", "vcode"))
-    sequenced = view_rows.unionByName(purchase_rows).withColumn("own", F.last(view_struct, ignorenulls=True).over(seq))
-    bought = sequenced.where(F.col("is_purchase") == 1)
-
-    # Last view of every bucket: latest time, then smallest partition and offset.
-    last_view = v.groupBy("user_id", "product_id", "bucket").agg(
-        F.max_by(F.struct("t", "vp", "vo", "vcode"), F.struct("t", (-F.col("vp")).alias("np"), (-F.col("vo")).alias("no"))).alias("prev")
-    )
-    previous = last_view.select(
-        F.col("user_id").alias("__u"), F.col("product_id").alias("__p"), (F.col("bucket") + 1).alias("__b"), "prev"
-    )
-    joined = bought.join(
-        previous,
-        (F.col("user_id") == F.col("__u")) & (F.col("product_id") == F.col("__p")) & (F.col("bucket") == F.col("__b")),
-        "left",
-    )
-    from_prev = F.when(F.col("t") - F.col("prev.t") <= width, F.col("prev"))
-    chosen = F.coalesce(F.col("own"), from_prev)
-    paired = joined.select(
+    sequenced = view_rows.unionByName(purchase_rows).withColumn("last_view", F.last(view_struct, ignorenulls=True).over(seq))
+    near = F.col("last_view").isNotNull() & (F.col("t") - F.col("last_view.t") <= window_us)
+    paired = sequenced.where(F.col("is_purchase") == 1).select(
         F.col("pp").alias("purchase_partition"),
         F.col("po").alias("purchase_offset"),
-        chosen.getField("vp").alias("view_partition"),
-        chosen.getField("vo").alias("view_offset"),
-        chosen.getField("vcode").alias("view_code"),
-        F.floor((F.col("t") - chosen.getField("t")) / F.lit(_US)).cast("long").alias("seconds_between"),
+        F.when(near, F.col("last_view.vp")).alias("view_partition"),
+        F.when(near, F.col("last_view.vo")).alias("view_offset"),
+        F.when(near, F.col("last_view.vcode")).alias("view_code"),
+        F.when(near, F.floor((F.col("t") - F.col("last_view.t")) / F.lit(_US)).cast("long")).alias("seconds_between"),
         *carry,
     )
     unkeyed = purchases.where(~F.coalesce(keys_present, F.lit(False))).select(

@@ -1,6 +1,6 @@
 """Shared DuckDB building blocks for the reference SQL of the queries.
 
-The reference statements restate, in plain DuckDB SQL over the stored tables
+The test statements restate, in plain DuckDB SQL over the stored tables
 (views ``wire_records``, ``products``, ``ip_ranges``, ``count_files``), what a
 query returns, so tests can compare a Spark result with an independent one.
 ``EVENTS`` decodes both topics; ``LOCATED`` adds the range-table location by

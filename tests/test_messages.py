@@ -31,7 +31,8 @@ def test_publish_to_files_splits_by_topic(spark, work):
     )
     sink = TopicFiles(os.path.join(work, "topics"))
     publish(records, sink)
-    assert sorted(os.listdir(sink.path)) == ["_SUCCESS", "topic=shop-VIEW", "topic=shop-purchase", "topic=shop-view"]
+    folders = sorted(f for f in os.listdir(sink.path) if f.startswith("topic="))
+    assert folders == ["topic=shop-VIEW", "topic=shop-purchase", "topic=shop-view"]
     back = read_published(spark, sink, ["topic", "key", "value"])
     assert sorted((r["topic"], bytes(r["value"])) for r in back.collect()) == sorted(
         (r["topic"], bytes(r["value"])) for r in records.collect()

@@ -200,3 +200,49 @@ def test_daily_snapshot_rewrites_only_the_dates_given(spark, work):
     write_daily_snapshot(spark.createDataFrame([(date(2026, 3, 3), "ES", "jackets", 9, 3)], schema), path)
     got = {tuple(r) for r in read_daily_snapshot(spark, path).collect()}
     assert got == {(date(2026, 3, 2), "ES", "jackets", 5, 1), (date(2026, 3, 3), "ES", "jackets", 9, 3), (None, "FR", None, 1, 0)}
+
+
+def test_stream_pairing_across_batches_matches_batch_pairing(spark, work):
+    from shopflow.plans.funnel import pair_purchases_with_views_df
+    from shopflow.streaming.funnel import best_pairs, candidate_pairs
+
+    src = os.path.join(work, "in")
+    os.makedirs(src, exist_ok=True)
+    # Made-up events: u1 views at 10:00:00 and 10:00:30, buys at 10:00:50 (next file) and at
+    # 10:02:00 (too late); u2 buys without a view; one purchase has no user.
+    events = [
+        (0, "view", "u1", "2026-03-02 10:00:00", 200, 1),
+        (0, "view", "u1", "2026-03-02 10:00:30", 404, 2),
+        (1, "purchase", "u1", "2026-03-02 10:00:50", 200, 3),
+        (1, "purchase", "u1", "2026-03-02 10:02:00", 200, 4),
+        (1, "purchase", "u2", "2026-03-02 10:01:00", 200, 5),
+        (2, "purchase", None, "2026-03-02 10:03:00", 200, 6),
+        (2, "view", "u3", "2026-03-02 11:00:00", 200, 7),
+    ]
+    for batch in (0, 1, 2):
+        rows = []
+        for b, kind, user, ts, code, offset in events:
+            if b != batch:
+                continue
+            payload = {"timestamp": ts, "event": kind, "user_id": user, "product_id": "SKU-1", "response_code": code}
+            rows.append({"topic": f"shop-{kind}", "kafka_partition": 0, "kafka_offset": offset,
+                         "broker_ts": datetime(2026, 3, 2, 12, 0, batch), "record_key": None, "payload": json.dumps(payload).encode()})
+        pdf = pd.DataFrame(rows)
+        pdf["kafka_partition"] = pdf["kafka_partition"].astype("int32")
+        path = os.path.join(src, f"part-{batch:03d}.parquet")
+        pdf.to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 + 10 * batch, 1_700_000_000 + 10 * batch))
+    out, ckpt = os.path.join(work, "pairs"), os.path.join(work, "ckpt")
+    append_to_table(candidate_pairs(spark, _source(src)), out, ckpt, {"availableNow": True}).awaitTermination()
+    streamed = {(r["purchase_offset"], r["view_offset"], r["view_code"], r["seconds_between"]) for r in best_pairs(spark.read.parquet(out)).collect()}
+    assert (3, 2, 404, 20) in streamed
+    from shopflow.functions.wire import with_decoded
+    from shopflow.schemas import PURCHASE_SCHEMA, VIEW_SCHEMA
+
+    raw = spark.read.schema(WIRE_FILE_SCHEMA).parquet(src)
+    views = with_decoded(raw.where("topic = 'shop-view'"), "payload", VIEW_SCHEMA, keep=["kafka_partition", "kafka_offset"])
+    buys = with_decoded(raw.where("topic = 'shop-purchase'"), "payload", PURCHASE_SCHEMA, keep=["kafka_partition", "kafka_offset"])
+    batch_pairs = {(r["purchase_offset"], r["view_offset"], r["view_code"], r["seconds_between"])
+                   for r in pair_purchases_with_views_df(views, buys).collect()}
+    matched = {p for p in batch_pairs if p[1] is not None}
+    assert matched == {p for p in streamed if p[1] is not None} == {(3, 2, 404, 20)}

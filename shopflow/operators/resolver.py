@@ -38,7 +38,11 @@ _RESOLVED_SCHEMA = "ip string, city string, region string, country string, loc s
 def _resolve_batches(factory: ResolverFactory) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resolver = factory()
+        many = getattr(resolver, "resolve_many", None)
         for batch in batches:
+            if many is not None:
+                yield many(batch["ip"])
+                continue
             rows = []
             for ip in batch["ip"]:
                 try:
@@ -96,17 +100,41 @@ class RangeFileResolver:
         self.reach = np.maximum.accumulate(self.ends) if len(self.ends) else self.ends
         self.values = list(table[list(LOCATION_FIELDS)].itertuples(index=False, name=None))
 
+    def _index(self, v: int, j: int) -> int:
+        """Index of the winning range for address number ``v``, scanning back from ``j``; -1 if none."""
+        while j >= 0 and self.reach[j] >= v:
+            if self.ends[j] >= v:
+                return j
+            j -= 1
+        return -1
+
+    def _value(self, j: int):
+        return tuple(None if pd.isna(x) else x for x in self.values[j])
+
     def __call__(self, ip: str):
         if ":" in ip:
             return None
         a, b, c, d = (int(x) for x in ip.split("."))
         v = (a << 24) | (b << 16) | (c << 8) | d
-        j = int(np.searchsorted(self.starts, v, side="right")) - 1
-        while j >= 0 and self.reach[j] >= v:
-            if self.ends[j] >= v:
-                return tuple(None if pd.isna(x) else x for x in self.values[j])
-            j -= 1
-        return None
+        j = self._index(v, int(np.searchsorted(self.starts, v, side="right")) - 1)
+        return None if j < 0 else self._value(j)
+
+    def resolve_many(self, ips: pd.Series) -> pd.DataFrame:
+        """A batch of address texts at once: one vectorized search, a scan back only under overlaps."""
+        n = len(ips)
+        found = [None] * n
+        v4 = ~ips.str.contains(":", regex=False).to_numpy()
+        if v4.any():
+            parts = ips[v4].str.split(".", expand=True).astype("int64").to_numpy()
+            nums = parts[:, 0] * 16777216 + parts[:, 1] * 65536 + parts[:, 2] * 256 + parts[:, 3]
+            first = np.searchsorted(self.starts, nums, side="right") - 1
+            direct = (first >= 0) & (self.ends[np.maximum(first, 0)] >= nums)
+            for row, v, j, hit in zip(np.flatnonzero(v4), nums, first, direct):
+                k = int(j) if hit else self._index(int(v), int(j))
+                if k >= 0:
+                    found[row] = self._value(k)
+        rows = [(ip, *f, LOCATED) if f is not None else (ip, None, None, None, None, NOT_FOUND) for ip, f in zip(ips, found)]
+        return pd.DataFrame(rows, columns=["ip", *LOCATION_FIELDS, "geo_status"])
 
 
 def range_file_resolver(path: str) -> ResolverFactory:

@@ -180,9 +180,14 @@ def approx_top_products_by_views(spark: SparkSession, root: str, share: float =
 def distinct_users_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct viewers and buyers (non-null user ids) per country."""
     located = Storefront(spark, root).located_events(["user_id"])
-    return located.groupBy("country").agg(
-        F.count_distinct(F.when(F.col("is_view"), F.col("user_id"))).alias("viewers"),
-        F.count_distinct(F.when(~F.col("is_view"), F.col("user_id"))).alias("buyers"),
+    # De-duplicate (country, side, user) first - map-side, so a hot visitor costs one
+    # row per task - then count per country; a country whose records all lack a user
+    # keeps its row with zeros.
+    pairs = located.select("country", "is_view", "user_id").distinct()
+    has_user = F.col("user_id").isNotNull()
+    return pairs.groupBy("country").agg(
+        F.count(F.when(F.col("is_view") & has_user, F.lit(1))).alias("viewers"),
+        F.count(F.when(~F.col("is_view") & has_user, F.lit(1))).alias("buyers"),
     )
 
 

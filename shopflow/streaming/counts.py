@@ -19,7 +19,7 @@ import logging
 import os
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +60,19 @@ BATCH_PLAN = {VIEW: view_batch_counts, PURCHASE: purchase_batch_counts}
 def decoded_stream(
     spark: SparkSession, source: KafkaTopics | MessageFiles, kind: str, keep: list[str] | None = None
 ) -> DataFrame:
-    """The topic of ``kind`` as a stream of decoded events (declared schema, every record kept)."""
-    records = read_message_stream(spark, source).where(F.col("topic") == F.lit(TOPIC[kind]))
+    """The topic of ``kind`` as a stream of decoded events (declared schema, every record kept).
+
+    A Kafka job subscribes to its own topic only; stored files are filtered by topic.
+    """
+    records = read_message_stream(spark, only_topic(source, TOPIC[kind])).where(F.col("topic") == F.lit(TOPIC[kind]))
     return with_decoded(records, "payload", SCHEMA[kind], keep=keep or [])
 
 
+def only_topic(source: KafkaTopics | MessageFiles, topic: str) -> KafkaTopics | MessageFiles:
+    """The same source restricted to one topic."""
+    return replace(source, topics=(topic,))
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds at least one file (any file system Spark can read)."""
     from pyspark.errors import AnalysisException

@@ -38,3 +38,12 @@ def test_publish_to_files_splits_by_topic(spark, work):
         (r["topic"], bytes(r["value"])) for r in records.collect()
     )
     assert back.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_each_count_job_subscribes_to_its_own_topic():
+    from shopflow.streaming.counts import only_topic
+
+    source = KafkaTopics("broker-1:9092", ("shop-view", "shop-purchase"), max_offsets_per_trigger=10)
+    views = only_topic(source, "shop-view")
+    assert kafka_reader_options(views)["subscribe"] == "shop-view"
+    assert views.max_offsets_per_trigger == 10

@@ -157,14 +157,14 @@ def learn_stems(labelled: DataFrame) -> dict[str, float]:
 
     A stem is kept if the surprise of its toxic count (in nats, under the overall
     share of toxic texts) exceeds the logarithm of the number of stems tried, with
-    a margin, and if at least half of its texts are toxic; its weight grows with the odds.  A longer stem is
+    a margin, and if at least nine tenths of its texts are toxic; its weight grows with the odds.  A longer stem is
     dropped where a shorter one that covers it weighs as much.
     """
     texts = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     if not 0 < texts["toxic"] < texts["n"]:
         return {}
     share = texts["toxic"] / texts["n"]
-    counts = stem_counts(labelled).filter((F.col("toxic") >= 3) & (F.col("toxic") >= F.col("clean")))
+    counts = stem_counts(labelled).filter((F.col("toxic") >= 3) & (F.col("toxic") >= 9 * F.col("clean")))
     rate = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(rate / share) + F.col("clean") * F.log(F.greatest((1 - rate) / (1 - share), F.lit(1e-9)))
     stems: dict[str, float] = {}

@@ -33,19 +33,19 @@ def tagged(hashed: Column, place: Column) -> Column:
 
 
 def same_hash(a: Column, b: Column) -> Column:
-    return a.bitwiseXOR(b).between(0, PLACE)
+    return F.shiftrightunsigned(a.bitwiseXOR(b), PLACE_BITS) == 0
 
 
 def equal_before(ordered: Column, at: Column) -> Column:
-    """How many elements just before ``at`` have the same hash, by binary search in the sorted array."""
+    """How many elements before ``at`` have the same hash, where one does: by binary search in the sorted array."""
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(PLACE_BITS))])
 
     def widen(found: Column, step: Column) -> Column:
         there = at - found - step
         return F.when((there >= 0) & same_hash(F.get(ordered, there), F.get(ordered, at)), found + step).otherwise(found)
 
-    repeated = (at > 0) & same_hash(F.get(ordered, at - 1), F.get(ordered, at))
-    return F.when(repeated, F.aggregate(steps, F.lit(0), widen)).otherwise(F.lit(0))
+    alone = ~same_hash(F.get(ordered, at - 2), F.get(ordered, at))
+    return F.when(F.coalesce(alone, F.lit(True)), F.lit(1)).otherwise(F.aggregate(steps, F.lit(0), widen))
 
 
 def bin_of(hashed: Column) -> Column:
@@ -53,12 +53,19 @@ def bin_of(hashed: Column) -> Column:
 
 
 def numbered_kmers(words: Column) -> Column:
-    """Sorted hashes of the k-mers with their occurrence numbers, each with its place.  A shorter text is one k-mer."""
+    """Sorted hashes of the k-mers with their occurrence numbers, each with its place.
+
+    The first occurrence keeps the k-mer's hash, later ones get new hashes.  A
+    shorter text is one k-mer.
+    """
     places = F.sequence(F.lit(0), F.greatest(F.size(words) - KMER_WORDS, F.lit(0)))
     kmers = F.sort_array(F.transform(places, lambda i: tagged(F.xxhash64(*[F.get(words, i + k) for k in range(KMER_WORDS)]), i)))
 
     def number(ordered: Column) -> Column:
-        return F.transform(ordered, lambda x, i: tagged(F.xxhash64(x.bitwiseAND(F.lit(~PLACE)), equal_before(ordered, i)), x))
+        def renewed(x: Column, i: Column) -> Column:
+            return tagged(F.xxhash64(x.bitwiseAND(F.lit(~PLACE)), equal_before(ordered, i)), x)
+
+        return F.transform(ordered, lambda x, i: F.when(same_hash(F.get(ordered, i - 1), x), renewed(x, i)).otherwise(x))
 
     return F.sort_array(let(kmers, number))
 
@@ -67,7 +74,7 @@ def bin_tuples(numbered: Column) -> Column:
     """For every bin with k-mers, its number and a hash of its two smallest in text order, as one number of 32 bits."""
 
     def chosen(ordered: Column) -> Column:
-        return F.filter(ordered, lambda x, i: F.coalesce(bin_of(F.get(ordered, i - 2)) != bin_of(x), F.lit(True)) | (i < 2))
+        return F.filter(ordered, lambda x, i: ~bin_of(F.get(ordered, i - 2)).eqNullSafe(bin_of(x)))
 
     def join(pairs: Column) -> Column:
         def tuple_hash(x: Column, i: Column) -> Column:
@@ -77,8 +84,7 @@ def bin_tuples(numbered: Column) -> Column:
             both = F.when(in_order, F.xxhash64(first, second)).otherwise(F.xxhash64(second, first))
             hashed = F.when(bin_of(after) == bin_of(x), both).otherwise(F.xxhash64(first))
             number = F.shiftleft(bin_of(x), 32 - BIN_BITS).bitwiseOR(F.shiftrightunsigned(hashed, 32 + BIN_BITS))
-            second_of_bin = (i > 0) & (bin_of(F.get(pairs, i - 1)) == bin_of(x))
-            return F.when(~F.coalesce(second_of_bin, F.lit(False)), number)
+            return F.when(~bin_of(F.get(pairs, i - 1)).eqNullSafe(bin_of(x)), number)
 
         return F.array_compact(F.transform(pairs, tuple_hash))
 

@@ -121,6 +121,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY, seed: int =
     return placed.select("row.*", (F.col("first_sequence") + F.col("before") - F.col("from_number")).alias("sequence_id"), "offset")
 
 
+def packed_sequences(docs: DataFrame, tokenizer_folder: str | None = None, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """The packed sequences of rows (doc_id, text): ``sequence_id``, ``input_ids`` and, in order, the ``documents`` in it.
+
+    ``documents`` has the doc_id, the piece, and the place and number of its tokens.
+    """
+    pieces = cut_into_pieces(docs.select("doc_id", "text"), tokenizer_spec(tokenizer_folder), capacity, keep_ids=True)
+    pieces = store(pieces.drop("ids_crc32").withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
+    placed = pieces.join(pack_pieces(pieces.select("piece_id", "length"), capacity).drop("length"), "piece_id")
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return sequences.select(
+        "sequence_id",
+        F.flatten("parts.ids").alias("input_ids"),
+        F.transform("parts", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["piece"].alias("piece"), p["offset"].alias("offset"), p["length"].alias("length"))).alias("documents"),
+    )
+
+
 def pack_documents(spark: SparkSession, folder: str, capacity: int = DEFAULT_CAPACITY, tokenizer_folder: str | None = None) -> DataFrame:
     """The place of every piece of every document in packed sequences of ``capacity`` tokens."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

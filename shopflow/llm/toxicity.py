@@ -213,16 +213,16 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows: the documents with labels that are not held out; repeated labels of one document count once, toxic first."""
-    labels = read_table(spark, folder, "labels").filter(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with labels that are not held out; repeated labels of one document count once, toxic first."""
+    known = labels.filter(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return docs.select("doc_id", "text").join(known, "doc_id")
 
 
 def score_documents(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """The toxicity of every document, and whether it reaches ``threshold``."""
-    model = learn_toxicity(labelled_documents(spark, folder))
-    scored = score_toxicity(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, learn_toxicity(training_rows(docs, read_table(spark, folder, "labels"))))
     return scored.select(
         "doc_id",
         held_out().alias("held_out"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from shopflow.schemas import TOPIC_PREFIX, WIRE_TIMESTAMP_FORMAT
 
@@ -28,10 +28,8 @@ _JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
 }
 
-_SYNTAX_ONLY = StructType([StructField(_CORRUPT, StringType(), True)])
-
-# JSON white space, which may follow the object.
-_JSON_SPACE = " \t\r\n"
+# Enough to parse an object without reading any of its fields.
+_ANY_OBJECT = StructType([StructField(_CORRUPT, StringType(), True)])
 
 MISSING = "missing"
 MALFORMED = "malformed"
@@ -42,13 +40,20 @@ def payload_text(payload: Column) -> Column:
     return payload.cast("string")
 
 
-def _ends_with_object(text: Column) -> Column:
-    """The last character other than JSON white space closes an object.
+def _parse_single(text: Column, schema: StructType) -> Column:
+    """``text`` parsed as the only element of a list with a marker after it.
 
-    Trimming touches only the trailing white space, so this costs nothing like a
-    regular-expression scan of a long payload.
+    The parser stops at the end of a first value and ignores what follows; inside
+    the list, anything after the object either breaks the syntax or is a second element.
     """
-    return F.endswith(F.rtrim(text, F.lit(_JSON_SPACE)), F.lit("}"))
+    wrapped = StructType([StructField("only", ArrayType(schema), True), StructField("end", IntegerType(), True)])
+    return F.from_json(F.concat(F.lit('{"only":['), text, F.lit('],"end":1}')), wrapped, _JSON_OPTIONS)
+
+
+def _is_one_object(parsed: Column) -> Column:
+    """True when the parsed text was exactly one JSON object (white space around it allowed)."""
+    one = (parsed["end"] == 1) & (F.size(parsed["only"]) == 1) & F.get(parsed["only"], F.lit(0)).isNotNull()
+    return F.coalesce(one, F.lit(False))
 
 
 def _parse_schema(schema: StructType) -> StructType:
@@ -58,30 +63,13 @@ def _parse_schema(schema: StructType) -> StructType:
         StructField(f.name, StringType() if isinstance(f.dataType, TimestampType) else f.dataType, True)
         for f in schema.fields
     ]
-    return StructType(fields + [StructField(_CORRUPT, StringType(), True)])
-
-
-def _is_one_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` holds exactly one JSON object (white space around it allowed).
-
-    ``parsed`` is ``text`` parsed with a typed schema.  A typed parse also flags a
-    well-formed object whose values do not fit the field types, so only those rows
-    are parsed a second time against an empty schema to tell the two apart.
-    """
-    ends_ok = _ends_with_object(text)
-    syntax_only = F.from_json(text, _SYNTAX_ONLY, _JSON_OPTIONS)[_CORRUPT]
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[_CORRUPT].isNull(), ends_ok)
-        .otherwise(syntax_only.isNull() & ends_ok)
-    )
+    return StructType(fields)
 
 
 def payload_problem(payload: Column) -> Column:
     """'missing' for a null or empty payload, 'malformed' when it is not one JSON object, else null."""
     text = payload_text(payload)
-    parsed = F.from_json(text, _SYNTAX_ONLY, _JSON_OPTIONS)
-    ok = F.when(parsed.isNull(), F.lit(False)).otherwise(parsed[_CORRUPT].isNull() & _ends_with_object(text))
+    ok = _is_one_object(_parse_single(text, _ANY_OBJECT))
     return (
         F.when(payload.isNull() | (F.length(payload) == 0), F.lit(MISSING))
         .when(~ok, F.lit(MALFORMED))
@@ -99,12 +87,12 @@ def with_decoded(df: DataFrame, payload_col: str, schema: StructType, keep: list
     """
     keep = list(df.columns) if keep is None else list(keep)
     text = payload_text(F.col(payload_col))
-    parsed = df.select(*keep, text.alias("__text"), F.from_json(text, _parse_schema(schema), _JSON_OPTIONS).alias("__parsed"))
+    parsed = df.select(*keep, _parse_single(text, _parse_schema(schema)).alias("__parsed"))
     # Exactly one row out per row in.  Filters on decoded fields stay above this
     # generator, so Catalyst cannot copy the parse into a pushed-down filter (which
-    # would parse every payload twice, possibly before the scan is spread out).
-    fenced = parsed.select(*keep, F.inline(F.array(F.struct(F.col("__text").alias("__text"), F.col("__parsed").alias("__parsed")))))
-    checked = fenced.select(*keep, "__parsed", _is_one_object(F.col("__text"), F.col("__parsed")).alias("__ok"))
+    # would parse every payload twice).
+    fenced = parsed.select(*keep, F.inline(F.array(F.struct(F.col("__parsed").alias("__parsed")))))
+    checked = fenced.select(*keep, F.get(F.col("__parsed")["only"], F.lit(0)).alias("__parsed"), _is_one_object(F.col("__parsed")).alias("__ok"))
     fields = []
     for f in schema.fields:
         value = F.col("__parsed")[f.name]

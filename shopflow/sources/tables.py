@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from shopflow.schemas import CATALOG_SCHEMA, COUNT_FILE_SCHEMA, IP_RANGE_SCHEMA, WIRE_SCHEMA
 from shopflow.session import ensure_utc
@@ -23,36 +23,24 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, f"{name}.parquet")
-
+def stored_schema(schema: StructType) -> StructType:
+    """The schema as files hold it: timestamps are wall-clock values without a zone."""
+    return StructType([StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType) else f.dataType) for f in schema.fields])
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when the files give fewer splits than cores.
 
-    Decoding payloads is CPU-bound; a table stored as one small file would
-    otherwise be decoded by a single task.  Large tables already have many
-    splits and are left untouched, so they are never shuffled here.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash on a row id rather than on a column: copies of one message share every
-        # column and would all land in one task.  The id depends only on the input
-        # split and row position, so a retried map task sends rows to the same place.
-        row_id = F.monotonically_increasing_id()
-        return df.withColumn("__row", row_id).repartition(cores, "__row").drop("__row")
-    return df
+def table_path(root: str, name: str) -> str:
+    return os.path.join(root, f"{name}.parquet")
 
 
 def read_wire_records(spark: SparkSession, root: str) -> DataFrame:
     """Delivered messages: topic, partition, offset, broker time, key and payload."""
     ensure_utc(spark)
-    return spread_small_scan(conform(spark.read.parquet(table_path(root, "wire_records")), WIRE_SCHEMA))
+    return conform(spark.read.parquet(table_path(root, "wire_records")), WIRE_SCHEMA)
 
 
 def read_products(spark: SparkSession, root: str) -> DataFrame:
     """The product catalog, one row per catalog line with its line number."""
-    return conform(spark.read.parquet(table_path(root, "products")), CATALOG_SCHEMA)
+    return conform(spark.read.schema(CATALOG_SCHEMA).parquet(table_path(root, "products")), CATALOG_SCHEMA)
 
 
 def read_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -63,4 +51,4 @@ def read_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
 def read_count_files(spark: SparkSession, root: str) -> DataFrame:
     """Rows of a stored count folder, one per (file, key)."""
     ensure_utc(spark)
-    return conform(spark.read.parquet(table_path(root, "count_files")), COUNT_FILE_SCHEMA)
+    return conform(spark.read.schema(stored_schema(COUNT_FILE_SCHEMA)).parquet(table_path(root, "count_files")), COUNT_FILE_SCHEMA)

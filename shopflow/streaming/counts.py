@@ -58,13 +58,13 @@ BATCH_PLAN = {VIEW: view_batch_counts, PURCHASE: purchase_batch_counts}
 
 
 def decoded_stream(
-    spark: SparkSession, source: KafkaTopics | MessageFiles, kind: str, keep: list[str] | None = None
+    spark: SparkSession, source: KafkaTopics | MessageFiles, kind: str, keep: list[str] | None = None, topics: dict[str, str] = TOPIC
 ) -> DataFrame:
-    """The topic of ``kind`` as a stream of decoded events (declared schema, every record kept).
+    """The topic that ``topics`` names for ``kind`` as a stream of decoded events (declared schema, every record kept).
 
     A Kafka job subscribes to its own topic only; stored files are filtered by topic.
     """
-    records = read_message_stream(spark, only_topic(source, TOPIC[kind])).where(F.col("topic") == F.lit(TOPIC[kind]))
+    records = read_message_stream(spark, only_topic(source, topics[kind]))
     return with_decoded(records, "payload", SCHEMA[kind], keep=keep or [])
 
 
@@ -140,7 +140,7 @@ class CountSink:
                 raise
             log.error("skipping batch %s of %s: %s", batch_id, self.out, err)
             spark = batch.sparkSession
-            skipped = spark.createDataFrame([(int(batch_id), str(err)[:2000])], "batch_id long, error string")
+            skipped = spark.createDataFrame([(int(batch_id), str(err))], "batch_id long, error string")
             skipped.write.mode("overwrite").parquet(os.path.join(self.out, "_skipped_batches", f"batch={batch_id}"))
             return
         if self.after_write is not None:
@@ -165,12 +165,18 @@ def start_count_job(
     trigger: dict | None = None,
     on_error: str = "fail",
     after_write: Callable[[int], None] | None = None,
+    topics: dict[str, str] = TOPIC,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
-    """Start the view or purchase count job; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    """Start the view or purchase count job.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger``; ``topics`` names the topic of each
+    kind; ``preview_rows`` count rows of every batch are printed.
+    """
     ensure_paired(spark, job.out, job.checkpoint)
-    stream = decoded_stream(spark, source, job.kind)
+    stream = decoded_stream(spark, source, job.kind, topics=topics)
     plan = BATCH_PLAN[job.kind]
-    sink = CountSink(job.out, lambda batch: plan(batch, locator, rate), on_error, after_write)
+    sink = CountSink(job.out, lambda batch: plan(batch, locator, rate), on_error, after_write, preview_rows)
     writer = (
         stream.writeStream.queryName(f"{job.kind}_counts_{abs(hash(job.checkpoint)) % 10**8}")
         .foreachBatch(sink)
@@ -198,10 +204,10 @@ def both_jobs(root: str) -> dict[str, CountJob]:
     }
 
 
-def print_schemas(spark: SparkSession, source: KafkaTopics | MessageFiles) -> None:
+def print_schemas(spark: SparkSession, source: KafkaTopics | MessageFiles, topics: dict[str, str] = TOPIC) -> None:
     """Print the decoded view and purchase schemas, as the jobs do at start."""
     for kind in (VIEW, PURCHASE):
-        decoded_stream(spark, source, kind).printSchema()
+        decoded_stream(spark, source, kind, topics=topics).printSchema()
 
 
 def run_both_streams(
@@ -214,22 +220,25 @@ def run_both_streams(
     timeout_s: float | None = None,
     on_error: str = "fail",
     after_write: dict[str, Callable[[int], None]] | None = None,
+    topics: dict[str, str] = TOPIC,
+    preview_rows: int = 0,
 ) -> dict[str, CountJob]:
     """Run the view and purchase jobs together until both stop; fail as a whole if either fails.
 
     With ``trigger={'availableNow': True}`` both jobs process what is stored and
-    stop by themselves.  When one query fails, the other is stopped and the
+    stop by themselves.  ``topics`` names the topic of the views and of the
+    purchases.  When one query fails, the other is stopped and the
     failure is raised.
     """
     jobs = both_jobs(root)
     # Built and cached once per session, so every micro-batch reuses the segments.
     locator = IpLocator.shared(ranges, reused=True)
-    print_schemas(spark, source)
+    print_schemas(spark, source, topics)
     queries: list[StreamingQuery] = []
     try:
         for kind, job in jobs.items():
             hook = (after_write or {}).get(kind)
-            queries.append(start_count_job(spark, source, job, locator, rate, trigger, on_error, hook))
+            queries.append(start_count_job(spark, source, job, locator, rate, trigger, on_error, hook, topics, preview_rows))
         _await_all(queries, timeout_s)
     finally:
         for q in queries:

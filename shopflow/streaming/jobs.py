@@ -4,7 +4,8 @@ Each function streams the stored message file as if it were the live topics,
 with ``availableNow`` so it processes everything present and stops, writes
 through the same sinks and checkpoints as the live jobs, and returns the
 written table as read back.  Work folders are fresh sub-folders of the
-session's checkpoint directory.
+session's checkpoint directory; a job that is given the ``work`` folder of an
+earlier run resumes it.
 """
 
 from __future__ import annotations
@@ -47,8 +48,11 @@ TOPICS = (VIEW_TOPIC, PURCHASE_TOPIC)
 
 
 def stored_topics(root: str, max_files_per_trigger: int | None = None) -> MessageFiles:
-    """The stored message file of a storefront folder, standing in for both topics."""
-    return MessageFiles(root, TOPICS, glob="wire_records.parquet", max_files_per_trigger=max_files_per_trigger)
+    """The stored message table of a storefront folder, one file or a folder of files, standing in for both topics.
+
+    The file stream lists a folder but not a single file, unless it is named by a pattern.
+    """
+    return MessageFiles(os.path.join(root, "wire_records.parque[t]"), TOPICS, max_files_per_trigger=max_files_per_trigger)
 
 
 def _run_one(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -135,18 +139,18 @@ def parquet_count_sink(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select("batch_id", "country", "product_category", "total_views")
 
 
-def stream_source_replay(spark: SparkSession, root: str) -> DataFrame:
+def stream_source_replay(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every stored record streamed from the earliest position into a table, read back unchanged."""
-    work = fresh_work_dir(spark, "replay")
+    work = work or fresh_work_dir(spark, "replay")
     out, ckpt = os.path.join(work, "records"), os.path.join(work, "checkpoint")
     query = append_to_table(replay_stream(spark, stored_topics(root)), out, ckpt, AVAILABLE_NOW)
     query.awaitTermination()
     return spark.read.parquet(out).select("topic", "kafka_partition", "kafka_offset", "broker_ts", "record_key", "payload")
 
 
-def stream_enriched_views(spark: SparkSession, root: str) -> DataFrame:
+def stream_enriched_views(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Enriched successful views streamed into their own table, read back."""
-    work = fresh_work_dir(spark, "enriched_view_stream")
+    work = work or fresh_work_dir(spark, "enriched_view_stream")
     out, ckpt = os.path.join(work, "enriched_views"), os.path.join(work, "checkpoint")
     locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
     query = append_to_table(enriched_view_stream(spark, stored_topics(root), locator), out, ckpt, AVAILABLE_NOW)
@@ -154,9 +158,9 @@ def stream_enriched_views(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*ENRICHED_VIEW_COLUMNS)
 
 
-def stream_enriched_purchases(spark: SparkSession, root: str) -> DataFrame:
+def stream_enriched_purchases(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Enriched successful purchases streamed into their own table, read back."""
-    work = fresh_work_dir(spark, "enriched_purchase_stream")
+    work = work or fresh_work_dir(spark, "enriched_purchase_stream")
     out, ckpt = os.path.join(work, "enriched_purchases"), os.path.join(work, "checkpoint")
     locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
     query = append_to_table(enriched_purchase_stream(spark, stored_topics(root), locator), out, ckpt, AVAILABLE_NOW)
@@ -164,18 +168,18 @@ def stream_enriched_purchases(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*ENRICHED_PURCHASE_COLUMNS)
 
 
-def stream_quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
+def stream_quarantine_bad_payloads(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Undecodable records streamed into the quarantine table, read back."""
-    work = fresh_work_dir(spark, "quarantine_stream")
+    work = work or fresh_work_dir(spark, "quarantine_stream")
     out, ckpt = os.path.join(work, "quarantine"), os.path.join(work, "checkpoint")
     query = append_to_table(quarantine_stream(spark, stored_topics(root)), out, ckpt, AVAILABLE_NOW)
     query.awaitTermination()
     return spark.read.parquet(out)
 
 
-def windowed_counts_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+def windowed_counts_with_watermark(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Hourly event-time counts streamed with a watermark; the windows emitted so far, read back."""
-    work = fresh_work_dir(spark, "windowed_counts")
+    work = work or fresh_work_dir(spark, "windowed_counts")
     out, ckpt = os.path.join(work, "windows"), os.path.join(work, "checkpoint")
     locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
     query = append_to_table(windowed_counts(spark, stored_topics(root), locator), out, ckpt, AVAILABLE_NOW)
@@ -210,9 +214,9 @@ def stream_pair_purchases_with_views(spark: SparkSession, root: str, window_s: i
     )
 
 
-def upsert_running_totals(spark: SparkSession, root: str) -> DataFrame:
+def upsert_running_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Both topics streamed and merged batch by batch into one running totals table."""
-    work = fresh_work_dir(spark, "running_totals")
+    work = work or fresh_work_dir(spark, "running_totals")
     path, ckpt = os.path.join(work, "totals"), os.path.join(work, "checkpoint")
     locator = IpLocator.shared(read_ip_ranges(spark, root), reused=True)
     query = start_running_totals(spark, stored_topics(root), locator, path, ckpt, trigger=AVAILABLE_NOW)

@@ -17,10 +17,16 @@ from shopflow.operators.geo import IpLocator
 from shopflow.plans.records import quarantine_table
 from shopflow.schemas import EUR_RATE, PURCHASE_SCHEMA, PURCHASE_TOPIC, VIEW_SCHEMA, VIEW_TOPIC
 from shopflow.sources.messages import KafkaTopics, MessageFiles, read_message_stream
+from shopflow.streaming.counts import ensure_paired, only_topic
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table with a checkpoint."""
+    """Append a stream to a Parquet table with a checkpoint.
+
+    A new checkpoint on a table that has data is refused: batch numbers start again,
+    and the table would ignore those that it has seen.
+    """
+    ensure_paired(stream.sparkSession, path, checkpoint)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if name:
         writer = writer.queryName(name)
@@ -36,13 +42,13 @@ def replay_stream(spark: SparkSession, source: KafkaTopics | MessageFiles) -> Da
 
 def enriched_view_stream(spark: SparkSession, source: KafkaTopics | MessageFiles, locator: IpLocator, rate: float = EUR_RATE) -> DataFrame:
     """Enriched successful views as a stream (stream-static join against the address segments)."""
-    records = read_message_stream(spark, source).where(F.col("topic") == F.lit(VIEW_TOPIC))
+    records = read_message_stream(spark, only_topic(source, VIEW_TOPIC))
     return enrich_views(with_decoded(records, "payload", VIEW_SCHEMA, keep=[]), locator, rate)
 
 
 def enriched_purchase_stream(spark: SparkSession, source: KafkaTopics | MessageFiles, locator: IpLocator, rate: float = EUR_RATE) -> DataFrame:
     """Enriched successful purchases as a stream: euro amounts, total with shipping and location."""
-    records = read_message_stream(spark, source).where(F.col("topic") == F.lit(PURCHASE_TOPIC))
+    records = read_message_stream(spark, only_topic(source, PURCHASE_TOPIC))
     return enrich_purchases(with_decoded(records, "payload", PURCHASE_SCHEMA, keep=[]), locator, rate)
 
 

@@ -14,7 +14,8 @@ from shopflow.plans.dashboard import purchase_share, views_and_purchases
 from shopflow.schemas import IP_RANGE_SCHEMA, WIRE_FILE_SCHEMA
 from shopflow.sources.messages import MessageFiles
 from shopflow.streaming.counts import both_totals, run_both_streams
-from shopflow.streaming.tables import append_to_table, windowed_counts
+from shopflow.streaming.jobs import stream_source_replay
+from shopflow.streaming.tables import append_to_table, replay_stream, windowed_counts
 from shopflow.streaming.upsert import read_totals, start_running_totals
 from shopflow.operators.geo import IpLocator
 
@@ -57,7 +58,7 @@ def _write_batches(folder: str, scenario=SCENARIO, ts="2026-03-02 10:00:00") ->
         pdf = pd.DataFrame(rows)
         pdf["kafka_partition"] = pdf["kafka_partition"].astype("int32")
         path = os.path.join(folder, f"part-{batch:03d}.parquet")
-        pdf.to_parquet(path, index=False)
+        pdf.to_parquet(path, index=False, coerce_timestamps="us")
         # The file source takes files oldest first; space their times so batches keep this order.
         stamp = 1_700_000_000 + 10 * batch
         os.utime(path, (stamp, stamp))
@@ -130,6 +131,41 @@ def test_new_checkpoint_on_used_folder_is_refused(spark, work, ranges):
         start_count_job(spark, _source(src), moved, IpLocator.from_ranges(ranges))
 
 
+def test_topics_under_other_names_are_counted(spark, work, ranges):
+    src = os.path.join(work, "in")
+    _write_batches(src)
+    renamed = os.path.join(work, "renamed")
+    rows = spark.read.parquet(src)
+    rows.withColumn("topic", F.replace("topic", F.lit("shop-"), F.lit("store."))).write.parquet(renamed)
+    names = {"view": "store.view", "purchase": "store.purchase"}
+    source = MessageFiles(renamed, tuple(names.values()), file_schema=WIRE_FILE_SCHEMA)
+    jobs = run_both_streams(spark, source, ranges, os.path.join(work, "job"), trigger={"availableNow": True}, topics=names)
+    totals = {r["stream"]: r["n"] for r in both_totals(spark, jobs).groupBy("stream").agg(F.sum("total").alias("n")).collect()}
+    assert totals == {"view": 7, "purchase": 3}
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_stored_topics_read_a_file_and_a_folder_of_files(spark, work, data_dir, files):
+    stored = os.path.join(data_dir, "sf0.001")
+    rows = spark.read.parquet(os.path.join(stored, "wire_records.parquet"))
+    root = stored
+    if files > 1:
+        root = os.path.join(work, "store")
+        rows.repartition(files).write.parquet(os.path.join(root, "wire_records.parquet"))
+    assert stream_source_replay(spark, root).count() == rows.count()
+
+
+def test_table_job_resumes_and_refuses_a_new_checkpoint(spark, work):
+    src, out, ckpt = (os.path.join(work, x) for x in ("typed", "job/records", "job/checkpoint"))
+    _write_batches(os.path.join(work, "in"))
+    spark.read.parquet(os.path.join(work, "in")).withColumn("record_key", F.col("record_key").cast("binary")).write.parquet(src)
+    for _ in range(2):
+        append_to_table(replay_stream(spark, _source(src)), out, ckpt, {"availableNow": True}).awaitTermination()
+        assert spark.read.parquet(out).count() == len(SCENARIO)
+    with pytest.raises(RuntimeError):
+        append_to_table(replay_stream(spark, _source(src)), out, os.path.join(work, "other"), {"availableNow": True})
+
+
 def test_running_totals_merge_each_batch_once(spark, work, ranges):
     src = os.path.join(work, "in")
     _write_batches(src)
@@ -230,7 +266,7 @@ def test_stream_pairing_across_batches_matches_batch_pairing(spark, work):
         pdf = pd.DataFrame(rows)
         pdf["kafka_partition"] = pdf["kafka_partition"].astype("int32")
         path = os.path.join(src, f"part-{batch:03d}.parquet")
-        pdf.to_parquet(path, index=False)
+        pdf.to_parquet(path, index=False, coerce_timestamps="us")
         os.utime(path, (1_700_000_000 + 10 * batch, 1_700_000_000 + 10 * batch))
     out, ckpt = os.path.join(work, "pairs"), os.path.join(work, "ckpt")
     append_to_table(candidate_pairs(spark, _source(src)), out, ckpt, {"availableNow": True}).awaitTermination()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -174,3 +175,24 @@ def test_generated_payloads_follow_the_field_rules(spark, objects):
             assert row["product_name"] == _expected(name, "text"), obj
         assert row["response_code"] == _expected(obj.get("response_code"), "int"), obj
         assert row["product_price"] == _expected(obj.get("product_price"), "double"), obj
+
+
+@pytest.mark.parametrize(
+    "text, whole",
+    [
+        ("{}", True),
+        (' {"event":"view"} \n', True),
+        ('{"event":"view"} junk}', False),
+        ('{"event":"view"}{"event":"view"}', False),
+        ('{"event":"view"},{"event":"view"}', False),
+        ('[{"event":"view"}]', False),
+        ("", False),
+        ("null", False),
+    ],
+)
+def test_only_one_whole_object_is_decoded(spark, text, whole):
+    # Made up: payloads with something after the object.
+    row = spark.createDataFrame([(text.encode(),)], "payload binary")
+    decoded = with_decoded(row, "payload", VIEW_SCHEMA).first()
+    assert (decoded["event"] == "view") == (whole and "view" in text)
+    assert (row.select(payload_problem(F.col("payload"))).first()[0] is None) == whole

@@ -31,7 +31,10 @@ from shopflow.llm.words import small_parts
 COUNTERS = 1 << 20
 
 # Slots of the filter that tells which documents' sets are needed again; a full filter lets all pass.
-SLOTS = 1 << 23
+SLOTS = 1 << 21
+
+# How many bytes of text are split and hashed at once.
+PART_BYTES = 4_000_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,7 +90,7 @@ def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
     """For each counter a level from 0 to 31: how many times more often than chance explains its n-grams occur, as a power of 2."""
 
     def count(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, part in small_parts(batch.column("text")):
+        for _, part in small_parts(batch.column("text"), PART_BYTES):
             grams = np.concatenate([*ngram_hashes(part, words), np.zeros(0, np.uint64)])
             sums += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
 
@@ -128,7 +131,7 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in small_parts(batch.column("text")):
+            for first, part in small_parts(batch.column("text"), PART_BYTES):
                 sizes, ids, matches, prefixes = [], [], [], []
                 for grams in ngram_hashes(part, words):
                     grams = np.unique(grams)
@@ -159,7 +162,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
         for batch in batches:
             at = slots(batch.column("doc_id"))
             needed = batch.filter(pa.array((wanted.value[at >> 3] >> (7 - (at & 7))) & 1 == 1))
-            for _, part in small_parts(needed.column("text")):
+            for _, part in small_parts(needed.column("text"), PART_BYTES):
                 found = [g for g in map(np.unique, ngram_hashes(part, words)) if len(g)]
                 yield pa.RecordBatch.from_arrays([pa.array([set_id(g) for g in found], pa.int64()), lists(found)], names=["set", "grams"])
 
@@ -182,7 +185,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
 
 def slots(ids: pa.Array) -> np.ndarray:
     mixed = ids.fill_null(-1).to_numpy().astype(np.int64).view(np.uint64) * MIX
-    return (mixed >> np.uint64(41)).astype(np.int64)
+    return (mixed >> np.uint64(43)).astype(np.int64)
 
 
 def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

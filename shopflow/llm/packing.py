@@ -70,18 +70,15 @@ def plan_patterns(counts: np.ndarray) -> Iterator[tuple[tuple[int, ...], int]]:
     for any number of pieces.
     """
     counts, capacity = counts.copy(), len(counts) - 1
-    for fill in (exact_complement, best_fit):
-        for longest in range(capacity, 0, -1):
-            while counts[longest]:
-                counts[longest] -= 1
-                rest = fill(counts, capacity - longest) if longest < capacity else ()
-                counts[longest] += 1
-                if not rest and longest < capacity and fill is exact_complement:
-                    break
-                lengths, need = np.unique([longest, *rest], return_counts=True)
-                times = int((counts[lengths] // need).min())
-                counts[lengths] -= times * need
-                yield (longest, *rest), times
+    for longest in range(capacity, 0, -1):
+        while counts[longest]:
+            counts[longest] -= 1
+            rest = exact_complement(counts, capacity - longest) or best_fit(counts, capacity - longest)
+            counts[longest] += 1
+            lengths, need = np.unique([longest, *rest], return_counts=True)
+            times = int((counts[lengths] // need).min())
+            counts[lengths] -= times * need
+            yield (longest, *rest), times
 
 
 def plan_places(counts: np.ndarray) -> list[tuple[int, int, int, int, int]]:

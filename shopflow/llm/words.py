@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 BYTES_AT_ONCE = 16_000_000
 
 
-def small_parts(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive texts of about BYTES_AT_ONCE in total, and the place of the first; a longer text comes alone."""
+def small_parts(texts: pa.Array, most_bytes: int = BYTES_AT_ONCE) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive texts of about ``most_bytes`` in total, and the place of the first; a longer text comes alone."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BYTES_AT_ONCE)))
+        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most_bytes)))
         yield at, texts.slice(at, end - at)
         at = end
 

@@ -8,7 +8,7 @@ of the candidates that it would meet, and a pair is verified only if it shares a
 many prefix n-grams as the less demanding of the two asks for.
 
 Groups of many near copies would meet in all pairs.  So every document is first
-verified against one document for each shared n-gram only, which ties such groups
+verified against a few of those that it shares an n-gram with, which ties such groups
 together; what is left to compare afterwards are pairs between different groups.
 """
 
@@ -36,6 +36,10 @@ SLOTS = 1 << 21
 # How many bytes of text are split and hashed at once.
 PART_BYTES = 4_000_000
 
+# With how many of the documents that share an n-gram each of them is compared first.
+HUBS = 32
+HUB_MARKS = [int(x) for x in np.random.default_rng(11).integers(-(2**63), 2**63 - 1, HUBS)]
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,8 +90,12 @@ def fixed_sum(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBa
     return np.concatenate([np.frombuffer(r["sums"], np.uint32) for r in sorted(sums, key=lambda r: r["part"])] or [np.zeros(size, np.uint32)])
 
 
-def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """For each counter a level from 0 to 31: how many times more often than chance explains its n-grams occur, as a power of 2."""
+def frequency_levels(docs: DataFrame, words: int) -> tuple[np.ndarray, float]:
+    """For each counter a level from 0 to 63 that rises with its count, and the count that one level stands for.
+
+    Level 32 is the usual count.  An n-gram of many documents lifts its counter, so
+    it is found among the high levels, and the low ones hold rare n-grams only.
+    """
 
     def count(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         for _, part in small_parts(batch.column("text"), PART_BYTES):
@@ -96,21 +104,22 @@ def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
 
     sums = fixed_sum(docs.select("text"), COUNTERS, count).astype(np.float64)
     usual = np.median(sums)
-    excess = np.maximum(0, sums - usual) / (4 * np.sqrt(usual) + 4)
-    return np.minimum(31, np.floor(np.log2(1 + excess))).astype(np.uint8)
+    step = max(1.0, np.sqrt(usual) / 8)
+    return np.clip(32 + np.floor((sums - usual) / step), 0, 63).astype(np.uint8), step
 
 
 def least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
-def prefix(grams: np.ndarray, levels: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
+def prefix(grams: np.ndarray, frequencies: tuple[np.ndarray, float], percent: int) -> tuple[int, np.ndarray]:
     """How many prefix n-grams a partner must share, and the prefix, as numbers that sort by frequency level."""
+    levels, step = frequencies
     level = levels[(grams & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
     ranked = np.sort((level << np.uint64(58)) | (grams >> np.uint64(6)))
     overlap = least_overlap(len(grams), percent)
     shortest = ranked[: len(grams) - overlap + 1]
-    cost = float((2.0 ** (shortest >> np.uint64(58)).astype(np.float64)).sum())
+    cost = len(shortest) + step * float(np.maximum(0, (shortest >> np.uint64(58)).astype(np.int64) - 32).sum())
     matches = min(overlap, 1 + int(np.log2(cost)))
     return matches, ranked[: len(grams) - overlap + matches]
 
@@ -127,7 +136,7 @@ def lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set`` (null without words), ``matches`` and ``prefix`` of every document."""
-    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
+    frequencies = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +144,7 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes, ids, matches, prefixes = [], [], [], []
                 for grams in ngram_hashes(part, words):
                     grams = np.unique(grams)
-                    need, start = prefix(grams, levels.value, percent) if len(grams) else (0, grams)
+                    need, start = prefix(grams, frequencies.value, percent) if len(grams) else (0, grams)
                     sizes.append(len(grams))
                     ids.append(set_id(grams) if len(grams) else None)
                     matches.append(need)
@@ -200,12 +209,15 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     sets = document_sets(docs, words, percent)
     each = sets.filter("set is not null").select("set", "matches", "prefix").dropDuplicates(["set"])
     rows = each.select("set", "matches", F.explode("prefix").alias("gram"))
-    hubs = rows.groupBy("gram").agg(F.min(F.struct("set", "matches")).alias("hub"), F.max("set").alias("last")).filter("hub.set != last")
-    shared = store(rows.join(hubs.select("gram", "hub"), "gram"), "shared-ngrams")
-
-    need = F.min(F.least("matches", "hub.matches"))
-    stars = shared.filter("set != hub.set").groupBy(F.col("hub.set").alias("a"), F.col("set").alias("b"))
-    stars = store(stars.agg(F.count("*").alias("n"), need.alias("need")).filter("n >= need").select("a", "b"), "ngram-candidates")
+    met = rows.groupBy("gram").agg(F.min("set").alias("first"), F.max("set").alias("last")).filter("first != last")
+    shared = store(rows.join(met.select("gram"), "gram"), "shared-ngrams")
+
+    # The set nearest to each of some fixed numbers, by exclusive or: the same few sets for all n-grams of a group of near copies.
+    nearest = [F.min(F.col("set").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in HUB_MARKS]
+    hubs = shared.groupBy("gram").agg(F.array_distinct(F.array(*nearest)).alias("hubs"))
+    stars = shared.join(hubs, "gram").select("set", "matches", F.explode("hubs").alias("hub")).filter("set != hub")
+    stars = stars.groupBy("set", "hub").agg(F.count("*").alias("n"), F.min("matches").alias("need")).filter("n >= need")
+    stars = store(stars.select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct(), "ngram-candidates")
     links = verified(stars, docs, sets, words, percent)
 
     groups = connected_components(links).toDF("set", "group")

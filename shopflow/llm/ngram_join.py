@@ -10,6 +10,9 @@ many prefix n-grams as the less demanding of the two asks for.
 Groups of many near copies would meet in all pairs.  So every document is first
 verified against a few of those that it shares an n-gram with, which ties such groups
 together; what is left to compare afterwards are pairs between different groups.
+
+Whole sets are compared last.  Before that, each pair is judged by parity sketches (odd
+sketches), a few bits for each n-gram, which rule out most pairs below the threshold and none above.
 """
 
 from __future__ import annotations
@@ -129,38 +132,73 @@ def set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """One bit for each of at least twice as many slots as there are n-grams: whether an odd number of them falls there."""
+    bits = 1 << max(6, (2 * len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many n-grams are in only one of two sets, by their sketches; the longer one is folded to the other's length."""
+    if len(a) < len(b):
+        a, b = b, a
+    odd, bits = int.from_bytes(a, "little"), 8 * len(a)
+    while bits > 8 * len(b):
+        bits //= 2
+        odd = (odd >> bits) ^ (odd & ((1 << bits) - 1))
+    return (odd ^ int.from_bytes(b, "little")).bit_count()
+
+
 def lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)))
 
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set`` (null without words), ``matches`` and ``prefix`` of every document."""
+    """``doc_id``, ``n_shingles``, ``set`` (null without words), ``sketch``, ``matches`` and ``prefix`` of every document."""
     frequencies = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in small_parts(batch.column("text"), PART_BYTES):
-                sizes, ids, matches, prefixes = [], [], [], []
+                sizes, ids, sketches, matches, prefixes = [], [], [], [], []
                 for grams in ngram_hashes(part, words):
                     grams = np.unique(grams)
                     need, start = prefix(grams, frequencies.value, percent) if len(grams) else (0, grams)
                     sizes.append(len(grams))
                     ids.append(set_id(grams) if len(grams) else None)
+                    sketches.append(parity_sketch(grams) if len(grams) else None)
                     matches.append(need)
                     prefixes.append(start)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(part)), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(matches, pa.int32()), lists(prefixes)],
-                    names=["doc_id", "n_shingles", "set", "matches", "prefix"],
+                    [batch.column("doc_id").slice(first, len(part)), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(matches, pa.int32()), lists(prefixes)],
+                    names=["doc_id", "n_shingles", "set", "sketch", "matches", "prefix"],
                 )
 
-    return store(docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set long, matches int, prefix array<long>"), "ngram-prefixes")
+    schema = "doc_id long, n_shingles long, set long, sketch binary, matches int, prefix array<long>"
+    return store(docs.select("doc_id", "text").mapInArrow(measure, schema), "ngram-prefixes")
+
+
+def possible(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids that their sketches do not rule out."""
+    sides = owners.select("set", "n_shingles", "sketch")
+    both = pairs.join(sides.toDF("a", "size_a", "sketch_a"), "a").join(sides.toDF("b", "size_b", "sketch_b"), "b")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = zip(batch["size_a"].to_pylist(), batch["size_b"].to_pylist(), strict=True)
+            odd = map(least_difference, batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())
+            keep = [max(d, abs(m - n)) * (100 + percent) <= (m + n) * (100 - percent) for (m, n), d in zip(sizes, odd, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return store(both.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(judge, "a long, b long"), "ngram-possible")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose similarity is at least ``percent``, from the whole texts."""
+def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose similarity is at least ``percent``, from the whole texts of the sets' owners."""
+    pairs = possible(pairs, owners, percent)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    owners = sets.filter("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(ends, "set", "left_semi")
+    owners = owners.join(ends, "set", "left_semi")
 
     def mark(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         sums[slots(batch.column("doc_id"))] = 1
@@ -207,10 +245,11 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     64-bit digests.
     """
     sets = document_sets(docs, words, percent)
-    each = sets.filter("set is not null").select("set", "matches", "prefix").dropDuplicates(["set"])
-    rows = each.select("set", "matches", F.explode("prefix").alias("gram"))
-    met = rows.groupBy("gram").agg(F.min("set").alias("first"), F.max("set").alias("last")).filter("first != last")
-    shared = store(rows.join(met.select("gram"), "gram"), "shared-ngrams")
+    rows = sets.select("set", "matches", F.explode("prefix").alias("gram"))
+    met = rows.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = store(rows.join(met.select("gram"), "gram").dropDuplicates(["gram", "set"]), "shared-ngrams")
+    owners = sets.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set")
+    owners = store(owners.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "ngram-set-owners")
 
     # The set nearest to each of some fixed numbers, by exclusive or: the same few sets for all n-grams of a group of near copies.
     nearest = [F.min(F.col("set").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in HUB_MARKS]
@@ -218,7 +257,7 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     stars = shared.join(hubs, "gram").select("set", "matches", F.explode("hubs").alias("hub")).filter("set != hub")
     stars = stars.groupBy("set", "hub").agg(F.count("*").alias("n"), F.min("matches").alias("need")).filter("n >= need")
     stars = store(stars.select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct(), "ngram-candidates")
-    links = verified(stars, docs, sets, words, percent)
+    links = verified(stars, docs, owners, words, percent)
 
     groups = connected_components(links).toDF("set", "group")
     grouped = store(shared.select("gram", "set", "matches").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), "grouped-ngrams")
@@ -229,7 +268,7 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     left, right = grouped.toDF("a", "gram", "need_a", "group_a"), grouped.toDF("b", "gram", "need_b", "group_b")
     rest = left.join(pairs, "group_a").join(right, ["gram", "group_b"]).groupBy("a", "b")
     rest = rest.agg(F.count("*").alias("n"), F.min(F.least("need_a", "need_b")).alias("need")).filter("n >= need").select("a", "b")
-    links = links.unionByName(verified(store(rest, "ngram-candidates"), docs, sets, words, percent))
+    links = links.unionByName(verified(store(rest, "ngram-candidates"), docs, owners, words, percent))
 
     groups = connected_components(links).toDF("set", "group")
     owned = sets.select("doc_id", "n_shingles", "set").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))

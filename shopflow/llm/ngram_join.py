@@ -5,7 +5,9 @@ Jaccard similarity of at least t must share an n-gram among the first
 ``size - ceil(t * size) + 1`` of either, and at least m of them if these prefixes
 are longer by m - 1.  Each document's prefix is lengthened by the estimated cost
 of the candidates that it would meet, and a pair is verified only if it shares as
-many prefix n-grams as the less demanding of the two asks for.
+many prefix n-grams as the less demanding of the two asks for.  Places count too: what
+stands before the first shared n-gram in either set is missing in the other, so a shared
+n-gram late in a prefix makes no candidate of two sets of like size.
 
 Groups of many near copies would meet in all pairs.  So every document is first
 verified against a few of those that it shares an n-gram with, which ties such groups
@@ -245,29 +247,39 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     64-bit digests.
     """
     sets = document_sets(docs, words, percent)
-    rows = sets.select("set", "matches", F.explode("prefix").alias("gram"))
+    rows = sets.select("set", F.posexplode("prefix").alias("place", "gram"))
     met = rows.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
     shared = store(rows.join(met.select("gram"), "gram").dropDuplicates(["gram", "set"]), "shared-ngrams")
+    facts = ["n_shingles", "matches", "sketch"]
     owners = sets.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set")
-    owners = store(owners.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "ngram-set-owners")
+    owners = store(owners.agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in facts)), "ngram-set-owners")
 
     # The set nearest to each of some fixed numbers, by exclusive or: the same few sets for all n-grams of a group of near copies.
     nearest = [F.min(F.col("set").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in HUB_MARKS]
     hubs = shared.groupBy("gram").agg(F.array_distinct(F.array(*nearest)).alias("hubs"))
-    stars = shared.join(hubs, "gram").select("set", "matches", F.explode("hubs").alias("hub")).filter("set != hub")
-    stars = stars.groupBy("set", "hub").agg(F.count("*").alias("n"), F.min("matches").alias("need")).filter("n >= need")
+    stars = shared.join(hubs, "gram").select("set", F.explode("hubs").alias("hub")).filter("set != hub")
+    stars = stars.groupBy("set", "hub").agg(F.count("*").alias("n")).join(owners.select("set", "matches"), "set").filter("n >= matches")
     stars = store(stars.select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct(), "ngram-candidates")
     links = verified(stars, docs, owners, words, percent)
 
+    # An n-gram's room is the number of n-grams from it to the end of its set.  Two sets that link share at least
+    # percent / (100 + percent) of their sizes' sum, so their first shared n-gram has that much room in both, and the
+    # k-th lacks k - 1 at most.
     groups = connected_components(links).toDF("set", "group")
-    grouped = store(shared.select("gram", "set", "matches").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), "grouped-ngrams")
-    met = grouped.groupBy("gram", "group").agg(F.min("matches").alias("matches"))
-    pairs = met.toDF("gram", "group_a", "need_a").join(met.toDF("gram", "group_b", "need_b"), "gram").filter("group_a < group_b")
-    pairs = pairs.groupBy("group_a", "group_b").agg(F.count("*").alias("n"), F.min(F.least("need_a", "need_b")).alias("need")).filter("n >= need")
-    pairs = store(pairs.select("group_a", "group_b"), "ngram-group-pairs")
-    left, right = grouped.toDF("a", "gram", "need_a", "group_a"), grouped.toDF("b", "gram", "need_b", "group_b")
-    rest = left.join(pairs, "group_a").join(right, ["gram", "group_b"]).groupBy("a", "b")
-    rest = rest.agg(F.count("*").alias("n"), F.min(F.least("need_a", "need_b")).alias("need")).filter("n >= need").select("a", "b")
+    member = owners.select("set", F.col("n_shingles").alias("size"), F.col("matches").alias("need")).join(groups, "set", "left")
+    grouped = shared.join(member, "set").select("gram", "set", F.coalesce("group", "set").alias("group"), "size", "need", (F.col("size") - F.col("place")).alias("room"))
+    grouped = store(grouped, "grouped-ngrams")
+    left, right = (grouped.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in grouped.columns[1:])) for side in "ab")
+    room, needed = F.least("room_a", "room_b") * (100 + percent), (F.col("size_a") + F.col("size_b")) * percent
+
+    met = grouped.groupBy("gram", "group").agg(F.min("size").alias("size"), F.max("room").alias("room"))
+    met_a, met_b = (met.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in met.columns[1:])) for side in "ab")
+    pairs = met_a.join(met_b, "gram").filter((F.col("group_a") < F.col("group_b")) & (room >= needed))
+    pairs = store(pairs.select("group_a", "group_b").distinct(), "ngram-group-pairs")
+
+    need = F.least("need_a", "need_b")
+    rest = left.join(pairs, "group_a").join(right, ["gram", "group_b"]).filter(room + (need - 1) * (100 + percent) >= needed)
+    rest = rest.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("n"), F.min(need).alias("need")).filter("n >= need").select("a", "b")
     links = links.unionByName(verified(store(rest, "ngram-candidates"), docs, owners, words, percent))
 
     groups = connected_components(links).toDF("set", "group")

@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.llm import ngram_join
 from shopflow.llm.fingerprints import fingerprint, likeness
 from shopflow.llm.mixing import mix_sources
-from shopflow.llm.ngram_join import group_similar_documents, ngram_hashes
+from shopflow.llm.ngram_join import group_similar_documents, least_difference, ngram_hashes, parity_sketch
 from shopflow.llm.packing import pack_pieces, packed_sequences, plan_patterns
 from shopflow.llm.sharding import assign_shards
 from shopflow.llm.tokens import cut_into_pieces, tokenizer_spec
@@ -162,7 +163,19 @@ def similar_groups(docs, n, percent):
     return sorted((d, len(s), smallest[x]) for (d, _), s, x in zip(docs, sets, label, strict=True))
 
 
-def test_similar_documents_equal_all_pairs(spark):
+def test_sketches_never_overstate_a_difference():
+    random = np.random.default_rng(3)
+    for size_a, size_b, common in ((1, 1, 1), (1, 1, 0), (40, 700, 30), (500, 520, 490), (3000, 90, 0), (64, 65, 64)):
+        drawn = random.integers(0, 2**63, size_a + size_b, dtype=np.uint64)
+        a, b = drawn[:size_a], np.concatenate([drawn[:common], drawn[size_a : size_a + size_b - common]])
+        least, real = least_difference(parity_sketch(a), parity_sketch(b)), len(np.setxor1d(a, b))
+        assert least == least_difference(parity_sketch(b), parity_sketch(a)) <= real
+        assert least >= 0.8 * real or real > 0.2 * (size_a + size_b)
+
+
+@pytest.mark.parametrize("hubs", [1, ngram_join.HUBS])
+def test_similar_documents_equal_all_pairs(spark, monkeypatch, hubs):
+    monkeypatch.setattr(ngram_join, "HUB_MARKS", ngram_join.HUB_MARKS[:hubs])
     docs, random = [], np.random.default_rng(5)
     shared = words(99, 40)
     for group in range(12):

@@ -28,7 +28,6 @@ OK_CODES = (200,)
 
 # Fixed USD to EUR rate applied to every amount, whatever its currency label.
 EUR_RATE = 0.92
-TARGET_CURRENCY = "EUR"
 
 # Location given to an event whose address cannot be located.
 UNKNOWN = "Unknown"
@@ -153,10 +152,3 @@ COUNT_FILE_SCHEMA = StructType(
         ("written_at", TimestampType()),
     )
 )
-
-VIEW_COUNT_SCHEMA = StructType(
-    _fields(("country", StringType()), ("product_category", StringType()), ("total_views", LongType()))
-)
-PURCHASE_COUNT_SCHEMA = StructType(
-    _fields(("country", StringType()), ("product_category", StringType()), ("total_purchases", LongType()))
-)

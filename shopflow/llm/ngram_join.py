@@ -208,15 +208,19 @@ def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, words: int, p
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(fixed_sum(owners.select("doc_id"), SLOTS, mark) > 0))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             at = slots(batch.column("doc_id"))
             needed = batch.filter(pa.array((wanted.value[at >> 3] >> (7 - (at & 7))) & 1 == 1))
             for _, part in small_parts(needed.column("text"), PART_BYTES):
-                found = [g for g in map(np.unique, ngram_hashes(part, words)) if len(g)]
-                yield pa.RecordBatch.from_arrays([pa.array([set_id(g) for g in found], pa.int64()), lists(found)], names=["set", "grams"])
+                found = {set_id(g): g for g in map(np.unique, ngram_hashes(part, words)) if len(g)}
+                found = {i: g for i, g in found.items() if i not in seen}
+                seen.update(found)
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), lists([*found.values()])], names=["set", "grams"])
 
     grams = docs.select("doc_id", "text").mapInArrow(build, "set long, grams array<long>")
-    grams = store(grams.join(ends, "set", "left_semi"), "ngram-sets")
+    # Copies of an owner can pass the filter too: one row for each set is kept, or their pairs would multiply.
+    grams = store(grams.join(ends, "set", "left_semi").dropDuplicates(["set"]), "ngram-sets")
     both = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

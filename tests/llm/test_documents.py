@@ -192,6 +192,18 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, hubs):
     assert group_similar_documents(rows.limit(0)).count() == 0
 
 
+def test_groups_of_copies_are_compared_once(spark):
+    # These ids share one slot of the filter, so every copy passes it.
+    inverse = pow(int(ngram_join.MIX), -1, 1 << 64)
+    ids = np.array([k * inverse % (1 << 64) for k in range(20)], np.uint64).view(np.int64).tolist()
+    texts = [" ".join(words(1, 100)), " ".join([*words(1, 100), "more"])]
+    docs = spark.createDataFrame([(i, texts[k % 2]) for k, i in enumerate(ids)], "doc_id long, text string").repartition(3)
+    sets = ngram_join.document_sets(docs, 5, 80)
+    owners = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "sketch")))
+    pair = owners.agg(F.min("set").alias("a"), F.max("set").alias("b"))
+    assert ngram_join.verified(pair, docs, owners, 5, 80).collect() == pair.collect()
+
+
 def test_fingerprints_follow_edits(spark):
     a, b = words(1, 300), words(2, 300)
     rows = [(" ".join(a), " ".join(x)) for x in (a, a[:290] + b[:10], a[:150] + b[:150], a[150:] + a[:150], b)] + [(None, ""), ("one", "one"), ("x " * 5000, "x " * 5000)]

@@ -3,9 +3,10 @@
 Words are read as symbols: insults and threats, which carry a weight, and
 targets, negations and reporting verbs.  Small transducers run side by side over
 each clause and change what its insults and threats weigh: a target makes them
-worse, a negation just before them or a reporting verb makes them milder.  The
-weights of clauses add up to a text's evidence, which a logistic curve turns into
-a probability.
+worse, a negation just before them or a reporting verb makes them milder.  A
+text's evidence is what its worst clauses weigh on average, and the others on
+average, so that it does not grow with length; a logistic curve turns it into a
+probability.
 
 The built-in English words are a start; word stems that mark labelled toxic texts, in any
 language, are learnt from a bounded sample of labelled rows, as is the curve.
@@ -37,6 +38,10 @@ REPORTING = ("said", "says", "called", "wrote", "quoted", "claimed", "reported",
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
 CLAUSE_ENDS = (".", "!", "?", ";", ":")
 
+# Words after which a clause without an end is cut, and one in how many clauses counts among the worst.
+LONGEST_CLAUSE = 50
+WORST_SHARE = 20
+
 # Each transducer maps (state, symbol) to the next state; what is not listed goes to its default
 # for that state.  The factor of the state before a word applies to that word's weight.
 Transducer = tuple[dict[tuple[int, int], int], tuple[int, ...], tuple[float, ...]]
@@ -92,16 +97,32 @@ def clause_weight(symbols: list[tuple[int, float]]) -> float:
     return total
 
 
+def joint_evidence(weights: list[float], clauses: int) -> float:
+    """The mean weight of the worst twentieth of a text's clauses, one at least, plus the mean weight of the others.
+
+    ``weights`` are those of the clauses that weigh anything.
+    """
+    worst = -(-clauses // WORST_SHARE)
+    weights = sorted(weights, reverse=True)
+    return sum(weights[:worst]) / max(1, worst) + sum(weights[worst:]) / max(1, clauses - worst)
+
+
 def text_evidence(texts: pa.Array, stems: dict[str, float]) -> Iterator[tuple[float, int, str | None]]:
-    """For each text the sum of its clauses' weights, the number of clauses that weigh anything, and the worst one."""
+    """For each text its clauses' joint evidence, the number of clauses that weigh anything, and the worst one."""
     distinct, at, ends = split_words(texts.fill_null(""), line_end=" . ")
     symbols = [read_symbol(w, stems) for w in distinct]
     weighs = np.fromiter((s[1] > 0 for s in symbols), bool, len(symbols))[at]
     closes = np.fromiter((w.endswith(CLAUSE_ENDS) for w in distinct), bool, len(distinct))[at]
+    place, begins = np.arange(len(at)), np.zeros(len(at) + 1, bool)
+    begins[1:] = closes
+    begins[ends] = True
+    closes |= (place - np.maximum.accumulate(np.where(begins[:-1], place, 0))) % LONGEST_CLAUSE == LONGEST_CLAUSE - 1
+    clause = np.cumsum(closes) - closes
+    filled = np.fromiter((bare(w) != "" for w in distinct), bool, len(distinct))[at]
     hits, stops = np.flatnonzero(weighs), np.flatnonzero(closes)
     first_hit = np.searchsorted(hits, ends)
     for i in range(len(texts)):
-        total, worst, clauses, done = 0.0, (0.0, None), 0, -1
+        weights, worst, done = [], (0.0, None), -1
         for hit in hits[first_hit[i] : first_hit[i + 1]]:
             if hit < done:
                 continue
@@ -110,10 +131,12 @@ def text_evidence(texts: pa.Array, stems: dict[str, float]) -> Iterator[tuple[fl
             done = min(ends[i + 1], stops[stop] + 1 if stop < len(stops) else ends[i + 1])
             words = at[begin:done]
             weight = clause_weight([symbols[w] for w in words])
-            total, clauses = total + weight, clauses + 1
+            weights.append(weight)
             if weight > worst[0]:
                 worst = (weight, " ".join(distinct[w] for w in words))
-        yield total, clauses, worst[1]
+        text = slice(ends[i], ends[i + 1])
+        clauses = 1 + np.count_nonzero(np.diff(clause[text][filled[text]])) if weights else 0
+        yield joint_evidence(weights, clauses), len(weights), worst[1]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

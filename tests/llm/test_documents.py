@@ -126,6 +126,17 @@ def test_toxicity_weighs_clauses(spark):
     assert score[0] > 0.7 > score[1] > score[2] == score[3] == score[4]
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    # Made up: a long report with a few threat words, with and without full stops, and long and short abuse.
+    report = ["The court heard the case of the murder again."] + ["The train to the coast was late that day."] * 99
+    abuse = ["You are an idiot.", "The train was late."]
+    texts = [" ".join(report * 5), " ".join(report * 5).replace(".", ""), " ".join(abuse * 300), "\n\n\n".join(abuse), "I will murder you.\n" + "\n" * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(score_toxicity(docs, ToxicityModel()).collect())
+    assert [r["toxicity"] >= 0.7 for r in rows] == [False, False, True, True, False]
+    assert rows[4]["toxicity"] == score_toxicity(spark.createDataFrame([("I will murder you.",)], "text string"), ToxicityModel()).first()["toxicity"]
+
+
 def test_toxic_stems_are_learnt_from_labels(spark):
     rows = []
     for i in range(600):

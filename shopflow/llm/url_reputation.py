@@ -68,14 +68,17 @@ def registered_domain(host: Column) -> Column:
 
 
 def readable_page(html: Column) -> Column:
-    """A page's outcome, judged by its content: at least 20 words, of which at most a fifth carry runs of symbols.
+    """A page's outcome, judged by its content: at least 100 letters, and at most one run of symbols for every 25.
 
-    Null without html.
+    Letters and digits of all scripts count, and a sign that stands for a syllable or
+    a word counts as three.  Null without html.
     """
     text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    noisy = F.regexp_count(text, F.lit(r"[^\s\w.,;:!?'\"()-]{2,}"))
-    return (words >= 20) & (noisy * 5 <= words)
+    letters = F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", "")
+    signs = F.regexp_replace(letters, r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]+", "")
+    size = F.length(letters) + 2 * F.length(signs)
+    noisy = F.regexp_count(text, F.lit(r"[[^\s\p{Z}\p{L}\p{M}\p{N}\p{P}]#%&*/@\[\\\]{}]{2,}"))
+    return (size >= 100) & (noisy * 25 <= size)
 
 
 def _strength(groups: DataFrame) -> float:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.chat import PART_TYPE, format_conversations, read_loss_text, read_turns, text_part
 from shopflow.llm.components import connected_components
 from shopflow.llm.embedding_groups import group_embeddings
-from shopflow.llm.url_reputation import host_reputations, judge_urls
+from shopflow.llm.url_reputation import host_reputations, judge_urls, readable_page
 from shopflow.llm.warc import read_archives, with_revisits, write_archives
 
 
@@ -33,6 +33,15 @@ def test_hosts_with_bad_pages_are_blocked_and_rules_win(spark):
     }
 
 
+def test_pages_are_readable_in_any_script(spark):
+    # Made up: sentences in several scripts, then symbols, a short page and one without html.
+    texts = ["The train to the coast was late today. ", "Поезд к морю сегодня опоздал. ", "Το τρένο για τη θάλασσα άργησε. ", "تأخر القطار المتجه إلى البحر اليوم، ", "आज समुद्र की ओर जाने वाली रेल देर से आई। ", "今天开往海边的火车晚点了。「真的」。", "今日は海へ行く電車が遅れました。"]
+    pages = [f"<p>{t * 8}</p>" for t in texts] + ["<p>" + "a $$ #@% ^^ b " * 40 + "</p>", "<p>Too short</p>", None]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    got = dict(rows.select("page_id", readable_page(F.col("html"))).collect())
+    assert [got[i] for i in range(len(pages))] == [True] * len(texts) + [False, False, None]
+
+
 def test_archives_read_back_in_small_ranges(spark, work):
     # Made up: a payload that contains the start of a gzip member, copies, and odd urls.
     copied = "copy " * 50

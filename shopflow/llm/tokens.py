@@ -19,7 +19,7 @@ from shopflow.llm.words import small_parts, split_words
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # How many distinct words a worker remembers with their ids.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 # The runs that the word tokenizer splits lower-case text into, and the words for which
 # lower-casing and splitting need nothing but these runs: printable Latin letters, digits and signs.

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.tables import like_schema, read_table
+from shopflow.llm.tables import like_schema, read_table, store, unit_interval
 from shopflow.llm.words import small_parts, split_words
 
 INSULTS = ("idiot", "idiots", "moron", "morons", "loser", "losers", "scum", "trash", "clown", "stupid", "pathetic", "worthless", "disgusting", "imbecile", "filth", "vermin", "subhuman", "bitch", "bastard", "asshole")
@@ -50,7 +50,7 @@ REPORTED_SPEECH: Transducer = ({(0, REPORT): 1}, (0, 1), (1.0, 0.7))
 AFTER_TARGET: Transducer = ({(0, TARGET): 1}, (0, 1), (1.0, 1.5))
 GRAMMAR = (NEGATION_SCOPE, REPORTED_SPEECH, AFTER_TARGET)
 
-# Labelled rows that training reads at most, by the hash of their id; longest and shortest learnt stems.
+# About how many labelled rows training reads at most; lengths of learnt stems.
 TRAINING_ROWS = 40_000
 STEM_LENGTHS = range(4, 10)
 
@@ -212,19 +212,16 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(slope), float(-w[0] / slope)
 
 
-def learn_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """A model from rows of (doc_id, text, toxic 0 or 1), of which at most ``rows`` are read.
+def learn_toxicity(sample: DataFrame) -> ToxicityModel:
+    """A model from rows of (doc_id, text, toxic 0 or 1), all of which are read; see ``training_sample``.
 
     Stems are learnt from two thirds of the sample and the curve from the rest, so
-    that stems which only seemed to mark toxic texts lower the curve.  Rows with a
-    null label are ignored.  Without both kinds of labels the built-in words and
-    curve stand.
+    that stems which only seemed to mark toxic texts lower the curve.  Without both
+    kinds of labels the built-in words and curve stand.
     """
-    sample = labelled.filter(F.col("toxic").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).persist()
     third = F.pmod(F.xxhash64(F.lit(5), F.col("doc_id")), F.lit(3))
     stems = learn_stems(sample.filter(third > 0))
     raw = score_toxicity(sample.filter(third == 0).select("toxic", "text"), ToxicityModel(stems, 1.0, 0.0)).select("toxic", "toxicity").toPandas()
-    sample.unpersist()
     if raw["toxic"].nunique() < 2:
         return ToxicityModel(stems)
     p = raw["toxicity"].to_numpy()
@@ -236,16 +233,22 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with labels that are not held out; repeated labels of one document count once, toxic first."""
-    known = labels.filter(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of about ``rows`` labelled documents at most that are not held out, stored.
+
+    They are chosen from the labels alone, by the hash of the id, so texts of other documents are not moved.
+    Repeated labels of one document count once, toxic first; null labels not at all.
+    """
+    known = labels.filter(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = store(known, "toxicity-labels")
+    chosen = known.filter(unit_interval(F.xxhash64("doc_id")) < rows / max(rows, known.count()))
+    return store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
 
 
 def score_documents(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """The toxicity of every document, and whether it reaches ``threshold``."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, learn_toxicity(training_rows(docs, read_table(spark, folder, "labels"))))
+    scored = score_toxicity(docs, learn_toxicity(training_sample(docs, read_table(spark, folder, "labels"))))
     return scored.select(
         "doc_id",
         held_out().alias("held_out"),

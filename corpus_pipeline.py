@@ -13,14 +13,14 @@ from shopflow.llm.mixing import mix_sources, word_count
 from shopflow.llm.ngram_join import group_similar_documents
 from shopflow.llm.packing import packed_sequences
 from shopflow.llm.tables import read_table, store
-from shopflow.llm.toxicity import learn_toxicity, score_toxicity, training_rows
+from shopflow.llm.toxicity import learn_toxicity, score_toxicity, training_sample
 
 TOXIC_FROM = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the stored labels does not find toxic; those with null or empty texts stay."""
-    model = learn_toxicity(training_rows(docs, read_table(spark, sf_dir, "labels")))
+    model = learn_toxicity(training_sample(docs, read_table(spark, sf_dir, "labels")))
     return score_toxicity(docs, model).filter(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
 
 

@@ -276,13 +276,16 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     left, right = (grouped.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in grouped.columns[1:])) for side in "ab")
     room, needed = F.least("room_a", "room_b") * (100 + percent), (F.col("size_a") + F.col("size_b")) * percent
 
-    met = grouped.groupBy("gram", "group").agg(F.min("size").alias("size"), F.max("room").alias("room"))
+    # Two groups are worth comparing if their members' first shared n-gram can have that room; then only n-grams that both hold count.
+    late = (F.least("need_a", "need_b") - 1) * (100 + percent)
+    met = grouped.groupBy("gram", "group").agg(F.min("size").alias("size"), F.max("room").alias("room"), F.max("need").alias("need"))
     met_a, met_b = (met.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in met.columns[1:])) for side in "ab")
-    pairs = met_a.join(met_b, "gram").filter((F.col("group_a") < F.col("group_b")) & (room >= needed))
-    pairs = store(pairs.select("group_a", "group_b").distinct(), "ngram-group-pairs")
+    met = met_a.join(met_b, "gram").filter((F.col("group_a") < F.col("group_b")) & (room + late >= needed))
+    met = store(met.select("gram", "group_a", "group_b", (room >= needed).alias("early")), "ngram-group-pairs")
+    pairs = met.join(met.filter("early").select("group_a", "group_b").distinct(), ["group_a", "group_b"]).drop("early")
 
     need = F.least("need_a", "need_b")
-    rest = left.join(pairs, "group_a").join(right, ["gram", "group_b"]).filter(room + (need - 1) * (100 + percent) >= needed)
+    rest = left.join(pairs, ["gram", "group_a"]).join(right, ["gram", "group_b"]).filter(room + late >= needed)
     rest = rest.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("n"), F.min(need).alias("need")).filter("n >= need").select("a", "b")
     links = links.unionByName(verified(store(rest, "ngram-candidates"), docs, owners, words, percent))
 

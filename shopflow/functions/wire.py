@@ -50,10 +50,19 @@ def _parse_single(text: Column, schema: StructType) -> Column:
     return F.from_json(F.concat(F.lit('{"only":['), text, F.lit('],"end":1}')), wrapped, _JSON_OPTIONS)
 
 
-def _is_one_object(parsed: Column) -> Column:
+def _stays_inside(text: Column) -> Column:
+    """False when ``text`` ends the list that it is parsed in and starts another, which makes it look like one object.
+
+    Such text is no value outside a list.  Only text with a closing bracket is parsed again.
+    """
+    again = F.from_json(F.concat(F.lit('{"only":'), text, F.lit(',"end":1}')), "end int", _JSON_OPTIONS)
+    return F.when(text.contains("]"), F.coalesce(again["end"] == 1, F.lit(False))).otherwise(F.lit(True))
+
+
+def _is_one_object(parsed: Column, inside: Column) -> Column:
     """True when the parsed text was exactly one JSON object (white space around it allowed)."""
     one = (parsed["end"] == 1) & (F.size(parsed["only"]) == 1) & F.get(parsed["only"], F.lit(0)).isNotNull()
-    return F.coalesce(one, F.lit(False))
+    return F.coalesce(one & inside, F.lit(False))
 
 
 def _parse_schema(schema: StructType) -> StructType:
@@ -69,7 +78,7 @@ def _parse_schema(schema: StructType) -> StructType:
 def payload_problem(payload: Column) -> Column:
     """'missing' for a null or empty payload, 'malformed' when it is not one JSON object, else null."""
     text = payload_text(payload)
-    ok = _is_one_object(_parse_single(text, _ANY_OBJECT))
+    ok = _is_one_object(_parse_single(text, _ANY_OBJECT), _stays_inside(text))
     return (
         F.when(payload.isNull() | (F.length(payload) == 0), F.lit(MISSING))
         .when(~ok, F.lit(MALFORMED))
@@ -87,12 +96,12 @@ def with_decoded(df: DataFrame, payload_col: str, schema: StructType, keep: list
     """
     keep = list(df.columns) if keep is None else list(keep)
     text = payload_text(F.col(payload_col))
-    parsed = df.select(*keep, _parse_single(text, _parse_schema(schema)).alias("__parsed"))
+    parsed = df.select(*keep, _parse_single(text, _parse_schema(schema)).alias("__parsed"), _stays_inside(text).alias("__inside"))
     # Exactly one row out per row in.  Filters on decoded fields stay above this
     # generator, so Catalyst cannot copy the parse into a pushed-down filter (which
     # would parse every payload twice).
-    fenced = parsed.select(*keep, F.inline(F.array(F.struct(F.col("__parsed").alias("__parsed")))))
-    checked = fenced.select(*keep, F.get(F.col("__parsed")["only"], F.lit(0)).alias("__parsed"), _is_one_object(F.col("__parsed")).alias("__ok"))
+    fenced = parsed.select(*keep, F.inline(F.array(F.struct("__parsed", "__inside"))))
+    checked = fenced.select(*keep, F.get(F.col("__parsed")["only"], F.lit(0)).alias("__parsed"), _is_one_object(F.col("__parsed"), F.col("__inside")).alias("__ok"))
     fields = []
     for f in schema.fields:
         value = F.col("__parsed")[f.name]

@@ -158,7 +158,7 @@ def test_stored_topics_read_a_file_and_a_folder_of_files(spark, work, data_dir,
 def test_table_job_resumes_and_refuses_a_new_checkpoint(spark, work):
     src, out, ckpt = (os.path.join(work, x) for x in ("typed", "job/records", "job/checkpoint"))
     _write_batches(os.path.join(work, "in"))
-    spark.read.parquet(os.path.join(work, "in")).withColumn("record_key", F.col("record_key").cast("binary")).write.parquet(src)
+    spark.read.parquet(os.path.join(work, "in")).withColumn("record_key", F.lit(None).cast("binary")).write.parquet(src)
     for _ in range(2):
         append_to_table(replay_stream(spark, _source(src)), out, ckpt, {"availableNow": True}).awaitTermination()
         assert spark.read.parquet(out).count() == len(SCENARIO)

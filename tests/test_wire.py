@@ -72,7 +72,7 @@ def test_field_level_problems_null_only_that_field(spark):
 def test_not_one_object_gives_all_nulls(spark):
     # Deliberately broken payloads, made up for the test.
     bad = [None, "", "   ", '{"timestamp": "2026-03-02 10:00:00", "event": "vi', "heartbeat ok", "[" + '{"event": "view"}' + "]", "12",
-           '"text"', "{'event': 'view'}", '{"event": "view"} trailing']
+           '"text"', "{'event': 'view'}", '{"event": "view"} trailing', '{"event":"view"}],"x":[1', '{"event":"view"},"x":1', '{"event":"view"}],"x":[{}']
     got = _decode(spark, bad)
     for offset, row in got.items():
         assert all(row[f.name] is None for f in VIEW_SCHEMA.fields), bad[offset]
@@ -105,7 +105,7 @@ def test_decode_events_keeps_topics_apart(spark):
 
 def test_payload_problem_reasons(spark):
     # Deliberately broken payloads, made up for the test.
-    payloads = [None, "", '{"a": 1', "plain text", "[1, 2]", "7", "{}", ' {"a": 1} ', '{"response_code": "200"}']
+    payloads = [None, "", '{"a": 1', "plain text", "[1, 2]", '{"a":1}],"x":[1', "{}", ' {"a": [1, {"b": []}]} ', '{"response_code": "200"}']
     rows = [("shop-view", 0, i, None, None, p) for i, p in enumerate(payloads)]
     df = wire_rows(spark, rows).select("kafka_offset", payload_problem(F.col("payload")).alias("r"))
     got = {r["kafka_offset"]: r["r"] for r in df.collect()}

@@ -11,6 +11,8 @@ earlier run resumes it.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,22 @@ def backfill_counts_available_now(spark: SparkSession, root: str) -> DataFrame:
     return both_totals(spark, jobs)
 
 
+def run_streams_by_topic_name(spark: SparkSession, root: str, shops: list[tuple[str, str]], work: str | None = None, preview_rows: int = 0) -> DataFrame:
+    """Both jobs once for each pair of view and purchase topics; the counts of every topic, read back and summed.
+
+    A topic's place in its pair decides how its records are decoded, whatever its name.  Each pair keeps
+    checkpoints and count tables of its own below ``work``; ``preview_rows`` count rows of every batch are printed.
+    """
+    work, totals = work or fresh_work_dir(spark, "topics"), []
+    for views, purchases in shops:
+        topics = {VIEW: views, PURCHASE: purchases}
+        source = replace(stored_topics(root), topics=(views, purchases))
+        jobs = run_both_streams(spark, source, read_ip_ranges(spark, root), os.path.join(work, f"{views}+{purchases}"), trigger=AVAILABLE_NOW, topics=topics, preview_rows=preview_rows)
+        names = F.when(F.col("stream") == VIEW, F.lit(views)).otherwise(F.lit(purchases))
+        totals.append(both_totals(spark, jobs).select(names.alias("topic"), "country", "product_category", "total"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 class CrashAfterWrite(RuntimeError):
     """Raised on purpose after a batch folder is written but before the batch commits."""
 

@@ -35,9 +35,22 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), null.cast("string").alias("ref"), null.cast("double").alias("units")))
 
 
-def visit_part(part: Column) -> Column:
-    """One part as text: escaped text, or ``<|kind|>`` for an attachment; a part of unknown or null kind is read as text."""
-    return F.when(part["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escape(part["text"]))
+def visit_parts(content: Column) -> Column:
+    """All parts as one text: ``<|kind|>`` for an attachment, and escaped text for what stands between attachments.
+
+    Neighbouring texts are joined before they are escaped, as a control string could be spread over them.
+    A part of unknown or null kind is read as text.
+    """
+
+    def visit(so_far: Column, part: Column) -> Column:
+        attached = F.coalesce(part["kind"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        closed = F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.struct(
+            F.when(attached, closed).otherwise(so_far["done"]).alias("done"),
+            F.when(attached, F.lit("")).otherwise(F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))).alias("text"),
+        )
+
+    return F.aggregate(content, F.struct(F.lit("").alias("done"), F.lit("").alias("text")), visit, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def part_tokens(part: Column) -> Column:
@@ -57,7 +70,7 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     empty, null content too.  Rows with a null conv_id form a conversation.  A
     conversation's text is one value, so its turns do meet in one row.
     """
-    content = F.coalesce(F.array_join(F.transform("content", visit_part), ""), F.lit(""))
+    content = F.coalesce(visit_parts(F.col("content")), F.lit(""))
     head = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR))
     pieces = turns.select(
         "conv_id",

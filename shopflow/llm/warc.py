@@ -162,7 +162,9 @@ def parse_record(record: bytes) -> dict:
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The records (RECORDS) of archives listed as (file, bytes), read in ranges of ``range_bytes``."""
     begins = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
-    ranges = archives.select("file", "bytes", F.explode(begins).alias("begin")).repartition("file", "begin")
+    ranges = archives.select("file", "bytes", F.explode(begins).alias("begin"))
+    # With their number given, Spark does not merge the few short rows into one task.
+    ranges = ranges.repartition(max(1, ranges.count()), "file", "begin")
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -240,3 +240,19 @@ def test_pipeline_keeps_clean_documents(spark, data_dir, tmp_path):
     mixed = stages["mixing"](spark, docs, folder)
     assert mixed.columns == docs.columns and sorted(r["doc_id"] for r in mixed.collect()) == sorted(kept - {4})
     assert stages["packing"](spark, mixed, folder).count() == 1
+
+
+def test_pipeline_takes_odd_rows_and_any_columns(spark, data_dir):
+    from corpus_pipeline import STAGES
+
+    folder = os.path.join(data_dir, "sf0.001")
+    names = ["toxicity", "row_key", "copy", "copies", "size", "others", "toxic_clauses"]
+    rows = [(i, t, "en", None if i % 2 else "s", None, *range(len(names))) for i, t in enumerate([*ODD[:-1], "a clean text of six words", "a clean text of six words"])]
+    docs = spark.createDataFrame(rows + rows[:4], "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} int" for n in names))
+    for table in (docs, docs.limit(0)):
+        for name, stage in STAGES[:-1]:
+            kept = stage(spark, table, folder)
+            assert kept.columns == docs.columns and {tuple(r)[5:] for r in kept.collect()} <= {tuple(range(len(names)))}, name
+            assert table.isEmpty() or not kept.isEmpty()
+            table = kept
+        assert STAGES[-1][1](spark, table, folder).isEmpty() == table.isEmpty()

@@ -19,7 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.ip import is_ipv4, is_ipv6
+from shopflow.functions.ip import ipv4_number, is_ipv4, is_ipv6
+from shopflow.operators.geo import BLOCK_BITS
 from shopflow.schemas import LOCATION_FIELDS, UNKNOWN, UNKNOWN_LOC
 
 # A resolver maps an address text to (city, region, country, loc), or None when it
@@ -62,14 +63,41 @@ def _resolve_batches(factory: ResolverFactory) -> Callable[[Iterator[pd.DataFram
 
 def locate_with_resolver(df: DataFrame, factory: ResolverFactory, ip_col: str = "ip") -> DataFrame:
     """Append ``city, region, country, loc, geo_status`` using ``factory``'s resolvers."""
+    return _append_locations(df, ip_col, lambda addresses: addresses.mapInPandas(_resolve_batches(factory), _RESOLVED_SCHEMA))
+
+
+def locate_by_block(df: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
+    """The same columns from a range table of any size: addresses and ranges meet by address block.
+
+    A task gets the ranges of its own blocks only, and a block has 65,536 addresses at most.
+    Only IPv4 addresses are looked up; others are not found.
+    """
+
+    def look_up(addresses: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        return RangeResolver(own).resolve_many(addresses["ip"]) if len(addresses) else pd.DataFrame(columns=["ip", *LOCATION_FIELDS, "geo_status"])
+
+    def resolve(addresses: DataFrame) -> DataFrame:
+        numbered = addresses.withColumn("block", F.shiftright(ipv4_number(F.col("ip")), BLOCK_BITS))
+        usable = ranges.where(F.col("ip_start") <= F.col("ip_end"))
+        first, last = (F.shiftright(c, BLOCK_BITS) for c in ("ip_start", "ip_end"))
+        spread = usable.select(F.explode(F.sequence(first, last)).alias("block"), "range_id", "ip_start", "ip_end", *LOCATION_FIELDS)
+        known = numbered.where(F.col("block").isNotNull())
+        found = known.groupBy("block").cogroup(spread.groupBy("block")).applyInPandas(look_up, _RESOLVED_SCHEMA)
+        nowhere = [F.lit(None).cast("string").alias(c) for c in LOCATION_FIELDS]
+        return found.unionByName(numbered.where(F.col("block").isNull()).select("ip", *nowhere, F.lit(NOT_FOUND).alias("geo_status")))
+
+    return _append_locations(df, ip_col, resolve)
+
+
+def _append_locations(df: DataFrame, ip_col: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Resolve each distinct valid address once and join the answers back to the rows."""
     # Ship this module's code with the task, so Python workers need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     base = df.drop(*[c for c in (*LOCATION_FIELDS, "geo_status") if c in df.columns])
     ip = F.col(ip_col)
     valid = is_ipv4(ip) | is_ipv6(ip)
     addresses = base.where(valid).select(ip.alias("ip")).distinct()
-    resolved = addresses.mapInPandas(_resolve_batches(factory), _RESOLVED_SCHEMA)
-    lookup = resolved.select(F.col("ip").alias("__r_ip"), *[F.col(c).alias(f"__r_{c}") for c in (*LOCATION_FIELDS, "geo_status")])
+    lookup = resolve(addresses).select(F.col("ip").alias("__r_ip"), *[F.col(c).alias(f"__r_{c}") for c in (*LOCATION_FIELDS, "geo_status")])
     joined = base.join(lookup, ip == F.col("__r_ip"), "left")
     located = F.col("__r_geo_status") == F.lit(LOCATED)
     out = [F.col(c) for c in base.columns]
@@ -79,17 +107,14 @@ def locate_with_resolver(df: DataFrame, factory: ResolverFactory, ip_col: str =
     return joined.select(*out)
 
 
-class RangeFileResolver:
-    """Answers from an IPv4 range file read on the executor (like a local geo database).
+class RangeResolver:
+    """Answers from a table of IPv4 ranges in memory.
 
     Where ranges overlap, the one with the greatest start wins, then the smallest
     range id - the same rule as the range join.
     """
 
-    def __init__(self, path: str):
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(path, columns=["range_id", "ip_start", "ip_end", *LOCATION_FIELDS]).to_pandas()
+    def __init__(self, table: pd.DataFrame):
         table = table.dropna(subset=["ip_start", "ip_end"])
         table = table[table["ip_start"] <= table["ip_end"]]
         # Sorted by start, and by id descending among equal starts, so scanning
@@ -124,7 +149,7 @@ class RangeFileResolver:
         n = len(ips)
         found = [None] * n
         v4 = ~ips.str.contains(":", regex=False).to_numpy()
-        if v4.any():
+        if v4.any() and len(self.ends):
             parts = ips[v4].str.split(".", expand=True).astype("int64").to_numpy()
             nums = parts[:, 0] * 16777216 + parts[:, 1] * 65536 + parts[:, 2] * 256 + parts[:, 3]
             first = np.searchsorted(self.starts, nums, side="right") - 1
@@ -137,6 +162,15 @@ class RangeFileResolver:
         return pd.DataFrame(rows, columns=["ip", *LOCATION_FIELDS, "geo_status"])
 
 
+class RangeFileResolver(RangeResolver):
+    """Answers from a range file read on the executor (like a local geo database), which must fit into memory."""
+
+    def __init__(self, path: str):
+        import pyarrow.parquet as pq
+
+        super().__init__(pq.read_table(path, columns=["range_id", "ip_start", "ip_end", *LOCATION_FIELDS]).to_pandas())
+
+
 def range_file_resolver(path: str) -> ResolverFactory:
     """A resolver factory that loads the range file at ``path`` once per task."""
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from shopflow.context import Storefront
 from shopflow.operators.events import successful
 from shopflow.operators.geo import BLOCK_BITS, MAX_IPV4
-from shopflow.operators.resolver import locate_with_resolver, range_file_resolver
+from shopflow.operators.resolver import locate_by_block
 from shopflow.functions.ip import IPV6_PATTERN
 from shopflow.plans.sqlbase import LOCATED
-from shopflow.sources.tables import table_path
 
 _META = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -103,13 +102,12 @@ def load_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
 def geolocate_with_resolver(spark: SparkSession, root: str) -> DataFrame:
     """Locate successful records through an address resolver instead of the range join.
 
-    The resolver here answers from the range file itself, loaded once per
-    executor task, so its answers can be compared with the range join.
+    The resolver here answers from the range table, of which each task gets the
+    address blocks that it looks up, so its answers can be compared with the range join.
     """
     sf = Storefront(spark, root)
     events = successful(sf.events(["response_code", "ip"], _META))
-    resolver = range_file_resolver(table_path(root, "ip_ranges"))
-    located = locate_with_resolver(events, resolver)
+    located = locate_by_block(events, sf.ip_ranges)
     return located.select(*_META, "ip", "city", "region", "country", "loc", "geo_status")
 
 

@@ -153,14 +153,20 @@ def late_arrivals_report(spark: SparkSession, root: str, late_after_s: int = 360
 def kafka_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Offset coverage per topic partition: range, rows, distinct and missing offsets, broker times."""
     wire = Storefront(spark, root).wire
-    per_offset = wire.groupBy("topic", "kafka_partition", "kafka_offset").agg(
-        F.count(F.lit(1)).alias("n"), F.min("broker_ts").alias("first"), F.max("broker_ts").alias("last")
+    # Offsets are marked in bitmaps of 32,768 each, merged before and after the shuffle, instead of being sent row by row.
+    buckets = wire.groupBy("topic", "kafka_partition", F.bitmap_bucket_number("kafka_offset").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("kafka_offset")).alias("offsets"),
+        F.min("kafka_offset").alias("low"),
+        F.max("kafka_offset").alias("high"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("broker_ts").alias("first"),
+        F.max("broker_ts").alias("last"),
     )
-    summary = per_offset.groupBy("topic", "kafka_partition").agg(
-        F.min("kafka_offset").alias("min_offset"),
-        F.max("kafka_offset").alias("max_offset"),
+    summary = buckets.groupBy("topic", "kafka_partition").agg(
+        F.min("low").alias("min_offset"),
+        F.max("high").alias("max_offset"),
         F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_offsets"),
+        F.sum(F.bitmap_count("offsets")).alias("distinct_offsets"),
         F.min("first").alias("first_broker_ts"),
         F.max("last").alias("last_broker_ts"),
     )

@@ -9,7 +9,7 @@ import random
 import pandas as pd
 
 from shopflow.operators.geo import IpLocator, range_segments
-from shopflow.operators.resolver import RangeFileResolver, locate_with_resolver, range_file_resolver
+from shopflow.operators.resolver import RangeFileResolver, locate_by_block, locate_with_resolver, range_file_resolver
 from shopflow.plans.locations import check_ip_ranges
 from shopflow.schemas import IP_RANGE_SCHEMA
 
@@ -128,6 +128,7 @@ def test_resolver_agrees_with_range_join(spark, work):
                                    "id long, ip string")
     by_join = {r["id"]: tuple(r[c] for c in ("city", "region", "country", "loc")) for r in IpLocator.from_ranges(ranges_df).locate(events).collect()}
     by_resolver = locate_with_resolver(events, range_file_resolver(path)).collect()
+    assert sorted(map(str, locate_by_block(events, spark.read.parquet(path)).collect())) == sorted(map(str, by_resolver))
     assert len(by_resolver) == len(by_join)
     for r in by_resolver:
         assert tuple(r[c] for c in ("city", "region", "country", "loc")) == by_join[r["id"]]

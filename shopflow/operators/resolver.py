@@ -28,6 +28,9 @@ from shopflow.schemas import LOCATION_FIELDS, UNKNOWN, UNKNOWN_LOC
 Resolver = Callable[[str], "tuple | None"]
 ResolverFactory = Callable[[], Resolver]
 
+# Ranges that a task holds while it looks up addresses.
+RANGES_AT_ONCE = 100_000
+
 LOCATED = "located"
 NOT_FOUND = "not_found"
 LOOKUP_FAILED = "lookup_failed"
@@ -69,22 +72,26 @@ def locate_with_resolver(df: DataFrame, factory: ResolverFactory, ip_col: str =
 def locate_by_block(df: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
     """The same columns from a range table of any size: addresses and ranges meet by address block.
 
-    A task gets the ranges of its own blocks only, and a block has 65,536 addresses at most.
+    Blocks are dealt to lanes, and a task gets the ranges of one lane at a time, about RANGES_AT_ONCE at most.
     Only IPv4 addresses are looked up; others are not found.
     """
+    lanes = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-ranges.count() // RANGES_AT_ONCE))
 
     def look_up(addresses: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         return RangeResolver(own).resolve_many(addresses["ip"]) if len(addresses) else pd.DataFrame(columns=["ip", *LOCATION_FIELDS, "geo_status"])
 
     def resolve(addresses: DataFrame) -> DataFrame:
-        numbered = addresses.withColumn("block", F.shiftright(ipv4_number(F.col("ip")), BLOCK_BITS))
+        lane = lambda block: F.pmod(F.xxhash64(block), F.lit(lanes))
+        number = ipv4_number(F.col("ip"))
+        numbered = addresses.withColumn("lane", F.when(number.isNotNull(), lane(F.shiftright(number, BLOCK_BITS))))
         usable = ranges.where(F.col("ip_start") <= F.col("ip_end"))
         first, last = (F.shiftright(c, BLOCK_BITS) for c in ("ip_start", "ip_end"))
-        spread = usable.select(F.explode(F.sequence(first, last)).alias("block"), "range_id", "ip_start", "ip_end", *LOCATION_FIELDS)
-        known = numbered.where(F.col("block").isNotNull())
-        found = known.groupBy("block").cogroup(spread.groupBy("block")).applyInPandas(look_up, _RESOLVED_SCHEMA)
+        lanes_of = F.array_distinct(F.transform(F.sequence(first, last), lane))
+        spread = usable.select(F.explode(lanes_of).alias("lane"), "range_id", "ip_start", "ip_end", *LOCATION_FIELDS)
+        known = numbered.where(F.col("lane").isNotNull())
+        found = known.groupBy("lane").cogroup(spread.groupBy("lane")).applyInPandas(look_up, _RESOLVED_SCHEMA)
         nowhere = [F.lit(None).cast("string").alias(c) for c in LOCATION_FIELDS]
-        return found.unionByName(numbered.where(F.col("block").isNull()).select("ip", *nowhere, F.lit(NOT_FOUND).alias("geo_status")))
+        return found.unionByName(numbered.where(F.col("lane").isNull()).select("ip", *nowhere, F.lit(NOT_FOUND).alias("geo_status")))
 
     return _append_locations(df, ip_col, resolve)
 

@@ -47,6 +47,10 @@ class WordIds:
         self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Free the words: a worker stays for tasks of other kinds."""
+        self.words, self.runs = {}, {}
+
     def run_ids(self, run: str) -> bytes:
         found = self.runs.get(run)
         if found is None:
@@ -63,7 +67,7 @@ class WordIds:
         """The ids of all texts in one array, and where each text's ids begin and end."""
         distinct, at, text_ends = split_words(texts)
         if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.runs = {}, {}
+            self.forget()
         known, each = self.words, []
         for word in distinct:
             ids = known.get(word)
@@ -129,5 +133,6 @@ def cut_into_pieces(docs: DataFrame, spec: str, capacity: int, text: str = "text
                     lengths = np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32)
                     out.append(pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(kept))))
                 yield pa.RecordBatch.from_arrays(out, names=[*names, *own])
+        encoder.forget()
 
     return docs.select(*names, text).mapInArrow(cut, like_schema(others, **own))

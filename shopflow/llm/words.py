@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # How many bytes of text are split at once, to bound the memory of a worker.
-BYTES_AT_ONCE = 16_000_000
+BYTES_AT_ONCE = 4_000_000
 
 
 def small_parts(texts: pa.Array, most_bytes: int = BYTES_AT_ONCE) -> Iterator[tuple[int, pa.Array]]:

@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopflow.llm.components import connected_components
 from shopflow.llm.tables import read_table, store
@@ -252,7 +253,7 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     """
     sets = document_sets(docs, words, percent)
     rows = sets.select("set", F.posexplode("prefix").alias("place", "gram"))
-    met = rows.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
+    met = rows.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low < high")
     shared = store(rows.join(met.select("gram"), "gram").dropDuplicates(["gram", "set"]), "shared-ngrams")
     facts = ["n_shingles", "matches", "sketch"]
     owners = sets.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set")
@@ -268,24 +269,33 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
 
     # An n-gram's room is the number of n-grams from it to the end of its set.  Two sets that link share at least
     # percent / (100 + percent) of their sizes' sum, so their first shared n-gram has that much room in both, and the
-    # k-th lacks k - 1 at most.
+    # k-th lacks k - 1 at most.  What one group alone has before a shared n-gram is missing in every other group's sets,
+    # so the n-grams that are left to share, ``open``, must be enough too, at each shared n-gram.
     groups = connected_components(links).toDF("set", "group")
     member = owners.select("set", F.col("n_shingles").alias("size"), F.col("matches").alias("need")).join(groups, "set", "left")
     grouped = shared.join(member, "set").select("gram", "set", F.coalesce("group", "set").alias("group"), "size", "need", (F.col("size") - F.col("place")).alias("room"))
     grouped = store(grouped, "grouped-ngrams")
+    several = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("gram")
+    rank = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("room")))
+    grouped = store(grouped.join(several, "gram").withColumn("open", F.col("room") + rank - 1), "open-ngrams")
     left, right = (grouped.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in grouped.columns[1:])) for side in "ab")
     room, needed = F.least("room_a", "room_b") * (100 + percent), (F.col("size_a") + F.col("size_b")) * percent
 
-    # Two groups are worth comparing if their members' first shared n-gram can have that room; then only n-grams that both hold count.
+    # Two groups are worth comparing if their members' first shared n-gram can have that room, and if they share as many
+    # as the less demanding member asks for; then only n-grams that both hold count.
     late = (F.least("need_a", "need_b") - 1) * (100 + percent)
-    met = grouped.groupBy("gram", "group").agg(F.min("size").alias("size"), F.max("room").alias("room"), F.max("need").alias("need"))
+    likely = (F.least("open_a", "open_b") * (100 + percent) >= needed) & (room + late >= needed)
+    bounds = [F.min("size").alias("size"), F.max("room").alias("room"), F.max("open").alias("open"), F.max("need").alias("need"), F.min("need").alias("ask")]
+    met = grouped.groupBy("gram", "group").agg(*bounds)
     met_a, met_b = (met.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in met.columns[1:])) for side in "ab")
-    met = met_a.join(met_b, "gram").filter((F.col("group_a") < F.col("group_b")) & (room + late >= needed))
-    met = store(met.select("gram", "group_a", "group_b", (room >= needed).alias("early")), "ngram-group-pairs")
-    pairs = met.join(met.filter("early").select("group_a", "group_b").distinct(), ["group_a", "group_b"]).drop("early")
+    met = met_a.join(met_b, "gram").filter((F.col("group_a") < F.col("group_b")) & likely)
+    met = store(met.select(*met_b.columns, "group_a", F.least("ask_a", "ask_b").alias("ask"), (room >= needed).alias("early")), "ngram-group-pairs")
+    worth = met.groupBy("group_a", "group_b").agg(F.count("*").alias("n"), F.min("ask").alias("ask"), F.max("early").alias("early")).filter("early and n >= ask")
+    pairs = met.drop("ask", "early").join(worth.select("group_a", "group_b"), ["group_a", "group_b"])
 
     need = F.least("need_a", "need_b")
-    rest = left.join(pairs, ["gram", "group_a"]).join(right, ["gram", "group_b"]).filter(room + late >= needed)
+    ones = left.join(pairs, ["gram", "group_a"]).filter(likely).select(*left.columns, "group_b")
+    rest = ones.join(right, ["gram", "group_b"]).filter(likely)
     rest = rest.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("n"), F.min(need).alias("need")).filter("n >= need").select("a", "b")
     links = links.unionByName(verified(store(rest, "ngram-candidates"), docs, owners, words, percent))
 

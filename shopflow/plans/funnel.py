@@ -6,9 +6,9 @@ view at or before it; if that view is older than the window there is no pair.
 The sequence is cut into time buckets so that a visitor with a great many
 events is spread over many tasks: a view is copied into the next bucket only
 when it lies within one window of that bucket's start, which is exactly when a
-purchase there could pair with it.  By default a bucket is one window long, so
-a task never holds more than two windows of one visitor's events for one
-product; every view is then sent twice, and payloads are still parsed once.
+purchase there could pair with it.  By default a bucket is ten windows long, so
+about one view in ten is sent twice, and a task never holds more than eleven windows of
+one visitor's events for one product.  Both topics are decoded in one pass.
 """
 
 from __future__ import annotations
@@ -17,88 +17,58 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.context import Storefront
-from shopflow.operators.events import successful
 from shopflow.plans.sqlbase import EVENTS, LOCATED
 
 _US = 1_000_000
 
 
-def pair_purchases_with_views_df(
-    views: DataFrame,
-    purchases: DataFrame,
-    window_s: int = 60,
-    bucket_s: int | None = None,
-    carry: tuple[str, ...] = (),
-) -> DataFrame:
+def pair_events(events: DataFrame, window_s: int = 60, bucket_s: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per purchase with its paired view's partition, offset, code and distance in seconds.
 
-    ``views`` needs user_id, product_id, timestamp, kafka_partition, kafka_offset
-    and response_code; ``purchases`` needs the first five.  Among views with
-    purchase time - ``window_s`` <= t <= purchase time the latest wins, then the
-    smallest partition, then the smallest offset.  Purchases without a candidate
-    (or with a null user, product or time) get null view columns.  ``carry``
-    names purchase columns passed through to the output.  ``bucket_s`` (at least
-    the window, one window by default) trades copied views against group size.
+    ``events`` needs is_view, user_id, product_id, timestamp, kafka_partition,
+    kafka_offset and response_code.  Among views with purchase time - ``window_s``
+    <= t <= purchase time the latest wins, then the smallest partition, then the
+    smallest offset.  Purchases without a candidate (or with a null user, product or
+    time) get null view columns.  ``carry`` names purchase columns passed through to
+    the output.  ``bucket_s`` (at least the window, ten windows by default) trades
+    copied views against group size.
     """
-    carry_types = {f.name: f.dataType for f in purchases.schema.fields if f.name in carry}
-    no_carry = [F.lit(None).cast(carry_types[c]).alias(c) for c in carry]
-    bucket_s = window_s if bucket_s is None else bucket_s
+    bucket_s = 10 * window_s if bucket_s is None else bucket_s
     if bucket_s < window_s:
         raise ValueError("a bucket must be at least one window long")
-    keys_present = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("timestamp").isNotNull()
-    t = F.unix_micros(F.col("timestamp"))
-    bucket_us = F.lit(bucket_s * _US)
-    window_us = F.lit(window_s * _US)
-
-    v = views.where(keys_present).select(
-        "user_id",
-        "product_id",
-        t.alias("t"),
-        F.col("kafka_partition").alias("vp"),
-        F.col("kafka_offset").alias("vo"),
-        F.col("response_code").alias("vcode"),
-    )
+    keyed = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("timestamp").isNotNull()
+    bucket_us, window_us = F.lit(bucket_s * _US), F.lit(window_s * _US)
     own = F.floor(F.col("t") / bucket_us)
     # A view also serves the next bucket when it lies within one window of its start.
-    serves_next = F.col("t") >= (own + 1) * bucket_us - window_us
-    v = v.withColumn("bucket", F.explode(F.when(serves_next, F.array(own, own + 1)).otherwise(F.array(own))))
-    view_rows = v.select(
-        "user_id", "product_id", "bucket", "t", F.lit(0).alias("is_purchase"), "vp", "vo", "vcode",
-        F.lit(None).cast("int").alias("pp"), F.lit(None).cast("long").alias("po"), *no_carry,
-    )
-
-    keyed = purchases.where(keys_present)
-    purchase_rows = keyed.select(
-        "user_id", "product_id", F.floor(t / bucket_us).alias("bucket"), t.alias("t"), F.lit(1).alias("is_purchase"),
-        F.lit(None).cast("int").alias("vp"), F.lit(None).cast("long").alias("vo"), F.lit(None).cast("int").alias("vcode"),
-        F.col("kafka_partition").alias("pp"), F.col("kafka_offset").alias("po"), *carry,
+    serves_next = F.col("is_view") & (F.col("t") >= (own + 1) * bucket_us - window_us)
+    # Purchases without a key pair with nothing: they are spread by their offsets.
+    spread = F.array(F.pmod("kafka_offset", F.lit(1000)))
+    buckets = F.when(~keyed, spread).when(serves_next, F.array(own, own + 1)).otherwise(F.array(own))
+    timed = events.where(keyed | ~F.col("is_view")).withColumn("t", F.unix_micros("timestamp"))
+    rows = timed.select(
+        "user_id", "product_id", "t", "is_view", "kafka_partition", "kafka_offset", "response_code", *carry, F.explode(buckets).alias("bucket")
     )
-
     seq = Window.partitionBy("user_id", "product_id", "bucket").orderBy(
-        "t", "is_purchase", F.col("vp").desc(), F.col("vo").desc()
+        "t", F.desc("is_view"), F.desc("kafka_partition"), F.desc("kafka_offset")
     ).rowsBetween(Window.unboundedPreceding, 0)
-    view_struct = F.when(F.col("is_purchase") == 0, F.struct("t", "vp", "vo", "vcode"))
-    sequenced = view_rows.unionByName(purchase_rows).withColumn("last_view", F.last(view_struct, ignorenulls=True).over(seq))
-    near = F.col("last_view").isNotNull() & (F.col("t") - F.col("last_view.t") <= window_us)
-    paired = sequenced.where(F.col("is_purchase") == 1).select(
-        F.col("pp").alias("purchase_partition"),
-        F.col("po").alias("purchase_offset"),
-        F.when(near, F.col("last_view.vp")).alias("view_partition"),
-        F.when(near, F.col("last_view.vo")).alias("view_offset"),
-        F.when(near, F.col("last_view.vcode")).alias("view_code"),
-        F.when(near, F.floor((F.col("t") - F.col("last_view.t")) / F.lit(_US)).cast("long")).alias("seconds_between"),
-        *carry,
-    )
-    unkeyed = purchases.where(~F.coalesce(keys_present, F.lit(False))).select(
+    view = F.when(F.col("is_view"), F.struct("t", "kafka_partition", "kafka_offset", "response_code"))
+    paired = rows.withColumn("view", F.last(view, ignorenulls=True).over(seq)).where(~F.col("is_view"))
+    near = F.col("t") - F.col("view.t") <= window_us
+    return paired.select(
         F.col("kafka_partition").alias("purchase_partition"),
         F.col("kafka_offset").alias("purchase_offset"),
-        F.lit(None).cast("int").alias("view_partition"),
-        F.lit(None).cast("long").alias("view_offset"),
-        F.lit(None).cast("int").alias("view_code"),
-        F.lit(None).cast("long").alias("seconds_between"),
+        F.when(near, F.col("view.kafka_partition")).alias("view_partition"),
+        F.when(near, F.col("view.kafka_offset")).alias("view_offset"),
+        F.when(near, F.col("view.response_code")).alias("view_code"),
+        F.when(near, F.floor((F.col("t") - F.col("view.t")) / F.lit(_US)).cast("long")).alias("seconds_between"),
         *carry,
     )
-    return paired.unionByName(unkeyed)
+
+
+def pair_purchases_with_views_df(views: DataFrame, purchases: DataFrame, window_s: int = 60, bucket_s: int | None = None) -> DataFrame:
+    """:func:`pair_events` for views and purchases that come as two tables."""
+    both = views.withColumn("is_view", F.lit(True)).unionByName(purchases.withColumn("is_view", F.lit(False)), allowMissingColumns=True)
+    return pair_events(both, window_s, bucket_s)
 
 
 _PAIR_FIELDS = ["user_id", "product_id", "timestamp", "response_code"]
@@ -106,19 +76,15 @@ _PAIR_FIELDS = ["user_id", "product_id", "timestamp", "response_code"]
 
 def pair_purchases_with_views(spark: SparkSession, root: str, window_s: int = 60) -> DataFrame:
     """Every decoded purchase with the view it follows (same visitor and product, within the window)."""
-    sf = Storefront(spark, root)
-    views = sf.views(_PAIR_FIELDS, ["kafka_partition", "kafka_offset"])
-    purchases = sf.purchases(_PAIR_FIELDS, ["kafka_partition", "kafka_offset"])
-    return pair_purchases_with_views_df(views, purchases, window_s)
+    return pair_events(Storefront(spark, root).events(_PAIR_FIELDS, ["kafka_partition", "kafka_offset"]), window_s)
 
 
 def purchases_without_counted_view(spark: SparkSession, root: str, window_s: int = 60) -> DataFrame:
     """Successful purchases whose paired view is missing or unsuccessful, per country and category."""
     sf = Storefront(spark, root)
-    views = sf.views(_PAIR_FIELDS, ["kafka_partition", "kafka_offset"])
-    purchases = successful(sf.purchases(_PAIR_FIELDS + ["ip", "product_category"], ["kafka_partition", "kafka_offset"]))
-    located = sf.locator.locate(purchases)
-    pairs = pair_purchases_with_views_df(views, located, window_s, carry=("country", "product_category"))
+    events = sf.events(_PAIR_FIELDS + ["ip", "product_category"], ["kafka_partition", "kafka_offset"])
+    counted = events.where(F.col("is_view") | (F.col("response_code") == 200))
+    pairs = sf.locator.locate(pair_events(counted, window_s, carry=("ip", "product_category")))
     orphan = ~F.coalesce(F.col("view_code") == 200, F.lit(False))
     counts = pairs.groupBy("country", "product_category").agg(
         F.count(F.when(orphan, F.lit(1))).alias("orphan_purchases"),

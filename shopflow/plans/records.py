@@ -207,20 +207,21 @@ def locate_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_records(wire: DataFrame) -> DataFrame:
     """One row per (topic, identical payload) group: its first arrival and the number of copies.
 
+    Payloads are compared by their SHA-256 digests, so only short keys are sorted and hashed.
     ``min_by`` is merged map-side, so a payload delivered a great many times is
     collapsed inside each task before the shuffle.
     """
     first = F.min_by(
-        F.struct("kafka_partition", "kafka_offset", "broker_ts"),
+        F.struct("kafka_partition", "kafka_offset", "broker_ts", "payload"),
         F.struct("broker_ts", "kafka_partition", "kafka_offset"),
     )
     grouped = (
         wire.where(F.col("payload").isNotNull())
-        .groupBy("topic", "payload")
+        .groupBy("topic", F.unhex(F.sha2("payload", 256)).alias("digest"))
         .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
     )
     return grouped.select(
-        "topic", "first.kafka_partition", "first.kafka_offset", "first.broker_ts", "payload", "copies"
+        "topic", "first.kafka_partition", "first.kafka_offset", "first.broker_ts", "first.payload", "copies"
     )
 
 

@@ -174,9 +174,13 @@ def start_count_job(
     kind; ``preview_rows`` count rows of every batch are printed.
     """
     ensure_paired(spark, job.out, job.checkpoint)
-    stream = decoded_stream(spark, source, job.kind, topics=topics)
-    plan = BATCH_PLAN[job.kind]
-    sink = CountSink(job.out, lambda batch: plan(batch, locator, rate), on_error, after_write, preview_rows)
+    stream = read_message_stream(spark, only_topic(source, topics[job.kind])).select("payload")
+
+    def count(batch: DataFrame) -> DataFrame:
+        # Decoded inside the batch, where Spark leaves out the fields that no count needs.
+        return BATCH_PLAN[job.kind](with_decoded(batch, "payload", SCHEMA[job.kind], keep=[]), locator, rate)
+
+    sink = CountSink(job.out, count, on_error, after_write, preview_rows)
     writer = (
         stream.writeStream.queryName(f"{job.kind}_counts_{abs(hash(job.checkpoint)) % 10**8}")
         .foreachBatch(sink)

@@ -1,88 +1,53 @@
-"""The funnel pairing as a join of the two topic streams.
+"""The funnel pairing while both topics stream, exact however late a record comes.
 
-Purchases are joined to views of the same visitor and product whose time lies
-in the 60 seconds up to the purchase.  Both sides carry an event-time
-watermark, so the join state only keeps the last minutes of each stream, and a
-purchase with no view in its window is emitted with null view columns once the
-watermark has passed it.  The stream writes every candidate pair; the best
-view per purchase (latest time, then smallest partition and offset) is chosen
-when the candidates are read, because later candidates of a purchase can
-arrive in later batches.
+Every batch is stored and paired with the events of the same visitors and products around it, so
+a late view also reaches purchases of earlier batches.  A batch writes the best view that it
+knows for each purchase concerned; of all that were written for a purchase, the best one counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from shopflow.sources.messages import KafkaTopics, MessageFiles
-from shopflow.streaming.counts import PURCHASE, VIEW, decoded_stream
-
-_KEYS = ["kafka_partition", "kafka_offset"]
-
-
-def candidate_pairs(
-    spark: SparkSession, source: KafkaTopics | MessageFiles, window_s: int = 60, delay: str = "10 minutes"
-) -> DataFrame:
-    """Stream of (purchase, candidate view) rows; purchases without a candidate have null view columns."""
-    keys_present = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("timestamp").isNotNull()
-    views = decoded_stream(spark, source, VIEW, _KEYS).where(keys_present).select(
-        F.col("user_id").alias("v_user"),
-        F.col("product_id").alias("v_product"),
-        F.col("timestamp").alias("v_ts"),
-        F.col("kafka_partition").alias("view_partition"),
-        F.col("kafka_offset").alias("view_offset"),
-        F.col("response_code").alias("view_code"),
-    ).withWatermark("v_ts", delay)
-    purchases = decoded_stream(spark, source, PURCHASE, _KEYS)
-    keyed = purchases.where(keys_present).select(
-        "user_id", "product_id", F.col("timestamp").alias("p_ts"),
-        F.col("kafka_partition").alias("purchase_partition"), F.col("kafka_offset").alias("purchase_offset"),
-    ).withWatermark("p_ts", delay)
-    cond = (
-        (F.col("user_id") == F.col("v_user"))
-        & (F.col("product_id") == F.col("v_product"))
-        & (F.col("v_ts") >= F.col("p_ts") - F.expr(f"INTERVAL {int(window_s)} SECONDS"))
-        & (F.col("v_ts") <= F.col("p_ts"))
-    )
-    joined = keyed.join(views, cond, "leftOuter").select(
-        "purchase_partition", "purchase_offset", "p_ts", "v_ts", "view_partition", "view_offset", "view_code"
-    )
-    unkeyed = purchases.where(~F.coalesce(keys_present, F.lit(False))).select(
-        F.col("kafka_partition").alias("purchase_partition"),
-        F.col("kafka_offset").alias("purchase_offset"),
-        F.lit(None).cast("timestamp").alias("p_ts"),
-        F.lit(None).cast("timestamp").alias("v_ts"),
-        F.lit(None).cast("int").alias("view_partition"),
-        F.lit(None).cast("long").alias("view_offset"),
-        F.lit(None).cast("int").alias("view_code"),
-    )
-    return joined.unionByName(unkeyed)
-
-
-def best_pairs(candidates: DataFrame) -> DataFrame:
-    """One row per purchase record (partition, offset): its best candidate view, or nulls.
-
-    Repeated copies of a record carry the same partition and offset and pair
-    alike, so candidates are reduced per record here; callers that need one row
-    per stored copy join this back on (partition, offset).
-    """
-    best = F.min_by(
-        F.struct("view_partition", "view_offset", "view_code", "v_ts", "p_ts"),
-        # A purchase without a candidate sorts last, so a real candidate always wins.
-        F.struct(
-            F.coalesce(-F.unix_micros("v_ts"), F.lit(2**63 - 1)).alias("neg_t"),
-            F.col("view_partition"),
-            F.col("view_offset"),
-        ),
-    )
-    picked = candidates.groupBy("purchase_partition", "purchase_offset").agg(best.alias("b"))
-    seconds = F.floor((F.unix_micros("b.p_ts") - F.unix_micros("b.v_ts")) / F.lit(1_000_000)).cast("long")
-    return picked.select(
-        "purchase_partition",
-        "purchase_offset",
-        F.col("b.view_partition").alias("view_partition"),
-        F.col("b.view_offset").alias("view_offset"),
-        F.col("b.view_code").alias("view_code"),
-        seconds.alias("seconds_between"),
-    )
+from pyspark.sql.streaming import StreamingQuery
+
+from shopflow.plans.funnel import pair_events
+from shopflow.sources.messages import KafkaTopics, MessageFiles, read_message_stream
+from shopflow.streaming.counts import TOPIC, ensure_paired
+from shopflow.streaming.visitor_events import MESSAGE_COLUMNS, VisitorEvents, read_batches
+
+_PURCHASE = ["purchase_partition", "purchase_offset"]
+_VIEW = ["view_partition", "view_offset", "view_code", "seconds_between"]
+_PAIRS = "purchase_partition int, purchase_offset long, view_partition int, view_offset long, view_code int, seconds_between long, batch_id long"
+
+
+def start_pairing(
+    spark: SparkSession,
+    source: KafkaTopics | MessageFiles,
+    path: str,
+    checkpoint: str,
+    window_s: int = 60,
+    topics: dict[str, str] = TOPIC,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Stream both topics and keep the pairs of purchases and views below ``path`` up to date."""
+    ensure_paired(spark, path, checkpoint)
+    events = VisitorEvents(f"{path}/events", topics)
+
+    def pair_batch(batch: DataFrame, batch_id: int) -> None:
+        new = events.add(batch, batch_id)
+        pairs = pair_events(events.around(new, batch_id, window_s), window_s).where(F.col("view_offset").isNotNull())
+        pairs.write.mode("overwrite").parquet(f"{path}/pairs/batch_id={int(batch_id)}")
+
+    writer = read_message_stream(spark, source).select(*MESSAGE_COLUMNS).writeStream.foreachBatch(pair_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """One row per stored purchase record, repeated ones included, with its view or nulls."""
+    found = read_batches(spark, f"{path}/pairs", _PAIRS)
+    # The latest view has the fewest seconds to the purchase; ties go to the smallest partition and offset.
+    best = found.groupBy(*_PURCHASE).agg(F.min(F.struct("seconds_between", "view_partition", "view_offset", "view_code")).alias("best"))
+    purchases = VisitorEvents(f"{path}/events").read(spark).where(~F.col("is_view"))
+    purchases = purchases.select(F.col("kafka_partition").alias("purchase_partition"), F.col("kafka_offset").alias("purchase_offset"))
+    return purchases.join(best, _PURCHASE, "left").select(*_PURCHASE, *(F.col("best")[c].alias(c) for c in _VIEW))

@@ -41,7 +41,8 @@ from shopflow.streaming.counts import (
     start_count_job,
     view_batch_counts,
 )
-from shopflow.streaming.funnel import best_pairs, candidate_pairs
+from shopflow.streaming.funnel import read_pairs, start_pairing
+from shopflow.streaming.reminders import read_reminders, start_reminders
 from shopflow.streaming.tables import append_to_table, enriched_purchase_stream, enriched_view_stream, quarantine_stream, replay_stream, windowed_counts
 from shopflow.streaming.upsert import read_totals, start_running_totals
 
@@ -205,31 +206,20 @@ def windowed_counts_with_watermark(spark: SparkSession, root: str, work: str | N
     return spark.read.parquet(out)
 
 
-def stream_pair_purchases_with_views(spark: SparkSession, root: str, window_s: int = 60) -> DataFrame:
-    """The funnel pairing as a stream-stream join; one row per stored purchase record, read back.
+def stream_pair_purchases_with_views(spark: SparkSession, root: str, window_s: int = 60, work: str | None = None) -> DataFrame:
+    """The funnel pairing kept up to date batch by batch; one row per stored purchase record, read back."""
+    work = work or fresh_work_dir(spark, "pair_stream")
+    path, ckpt = os.path.join(work, "funnel"), os.path.join(work, "checkpoint")
+    start_pairing(spark, stored_topics(root), path, ckpt, window_s, trigger=AVAILABLE_NOW).awaitTermination()
+    return read_pairs(spark, path)
 
-    The stream writes candidate pairs; the best view per purchase is chosen over
-    everything written, then joined back to the stored purchase records so each
-    stored copy of a record appears once.
-    """
-    work = fresh_work_dir(spark, "pair_stream")
-    out, ckpt = os.path.join(work, "candidates"), os.path.join(work, "checkpoint")
-    query = append_to_table(candidate_pairs(spark, stored_topics(root), window_s), out, ckpt, AVAILABLE_NOW)
-    query.awaitTermination()
-    best = best_pairs(spark.read.parquet(out))
-    records = read_wire_records(spark, root).where(F.col("topic") == F.lit(PURCHASE_TOPIC))
-    purchases = records.select(F.col("kafka_partition").alias("pp"), F.col("kafka_offset").alias("po"))
-    joined = purchases.join(
-        best, (F.col("pp") == F.col("purchase_partition")) & (F.col("po") == F.col("purchase_offset")), "left"
-    )
-    return joined.select(
-        F.col("pp").alias("purchase_partition"),
-        F.col("po").alias("purchase_offset"),
-        "view_partition",
-        "view_offset",
-        "view_code",
-        "seconds_between",
-    )
+
+def remind_of_abandoned_views(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Reminders of viewed products that a visitor left alone for a day, kept up to date batch by batch, read back."""
+    work = work or fresh_work_dir(spark, "reminders")
+    path, ckpt = os.path.join(work, "reminders"), os.path.join(work, "checkpoint")
+    start_reminders(spark, stored_topics(root), path, ckpt, trigger=AVAILABLE_NOW).awaitTermination()
+    return read_reminders(spark, path)
 
 
 def upsert_running_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from shopflow.operators.geo import IpLocator
 from shopflow.plans.records import quarantine_table
 from shopflow.schemas import EUR_RATE, PURCHASE_SCHEMA, PURCHASE_TOPIC, VIEW_SCHEMA, VIEW_TOPIC
 from shopflow.sources.messages import KafkaTopics, MessageFiles, read_message_stream
-from shopflow.streaming.counts import ensure_paired, only_topic
+from shopflow.streaming.counts import TOPIC, VIEW, ensure_paired, only_topic
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -40,15 +40,15 @@ def replay_stream(spark: SparkSession, source: KafkaTopics | MessageFiles) -> Da
     return read_message_stream(spark, source)
 
 
-def enriched_view_stream(spark: SparkSession, source: KafkaTopics | MessageFiles, locator: IpLocator, rate: float = EUR_RATE) -> DataFrame:
+def enriched_view_stream(spark: SparkSession, source: KafkaTopics | MessageFiles, locator: IpLocator, rate: float = EUR_RATE, topic: str = VIEW_TOPIC) -> DataFrame:
     """Enriched successful views as a stream (stream-static join against the address segments)."""
-    records = read_message_stream(spark, only_topic(source, VIEW_TOPIC))
+    records = read_message_stream(spark, only_topic(source, topic))
     return enrich_views(with_decoded(records, "payload", VIEW_SCHEMA, keep=[]), locator, rate)
 
 
-def enriched_purchase_stream(spark: SparkSession, source: KafkaTopics | MessageFiles, locator: IpLocator, rate: float = EUR_RATE) -> DataFrame:
+def enriched_purchase_stream(spark: SparkSession, source: KafkaTopics | MessageFiles, locator: IpLocator, rate: float = EUR_RATE, topic: str = PURCHASE_TOPIC) -> DataFrame:
     """Enriched successful purchases as a stream: euro amounts, total with shipping and location."""
-    records = read_message_stream(spark, only_topic(source, PURCHASE_TOPIC))
+    records = read_message_stream(spark, only_topic(source, topic))
     return enrich_purchases(with_decoded(records, "payload", PURCHASE_SCHEMA, keep=[]), locator, rate)
 
 
@@ -63,6 +63,7 @@ def windowed_counts(
     locator: IpLocator,
     window: str = "1 hour",
     delay: str = "2 hours",
+    topics: dict[str, str] = TOPIC,
 ) -> DataFrame:
     """Event-time counts per (window, stream, country, category), closed by a watermark.
 
@@ -74,9 +75,9 @@ def windowed_counts(
     records = read_message_stream(spark, source)
     decoded = with_decoded(records, "payload", PURCHASE_SCHEMA, keep=["topic"])
     events = successful(decoded.select("topic", "timestamp", "response_code", "ip", "product_category"))
-    events = events.where(F.col("timestamp").isNotNull() & F.col("topic").isin(VIEW_TOPIC, PURCHASE_TOPIC))
+    events = events.where(F.col("timestamp").isNotNull() & F.col("topic").isin(*topics.values()))
     located = locator.locate(events)
-    stream = F.when(F.col("topic") == F.lit(VIEW_TOPIC), F.lit("view")).otherwise(F.lit("purchase"))
+    stream = F.when(F.col("topic") == F.lit(topics[VIEW]), F.lit("view")).otherwise(F.lit("purchase"))
     counted = (
         located.withWatermark("timestamp", delay)
         .groupBy(F.window("timestamp", window).alias("w"), stream.alias("stream"), "country", "product_category")

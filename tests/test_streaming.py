@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime
+import random
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -14,7 +16,9 @@ from shopflow.plans.dashboard import purchase_share, views_and_purchases
 from shopflow.schemas import IP_RANGE_SCHEMA, WIRE_FILE_SCHEMA
 from shopflow.sources.messages import MessageFiles
 from shopflow.streaming.counts import both_totals, run_both_streams
+from shopflow.streaming.funnel import read_pairs, start_pairing
 from shopflow.streaming.jobs import stream_source_replay
+from shopflow.streaming.reminders import read_reminders, start_reminders
 from shopflow.streaming.tables import append_to_table, replay_stream, windowed_counts
 from shopflow.streaming.upsert import read_totals, start_running_totals
 from shopflow.operators.geo import IpLocator
@@ -238,47 +242,75 @@ def test_daily_snapshot_rewrites_only_the_dates_given(spark, work):
     assert got == {(date(2026, 3, 2), "ES", "jackets", 5, 1), (date(2026, 3, 3), "ES", "jackets", 9, 3), (None, "FR", None, 1, 0)}
 
 
-def test_stream_pairing_across_batches_matches_batch_pairing(spark, work):
-    from shopflow.plans.funnel import pair_purchases_with_views_df
-    from shopflow.streaming.funnel import best_pairs, candidate_pairs
-
-    src = os.path.join(work, "in")
-    os.makedirs(src, exist_ok=True)
-    # Made-up events: u1 views at 10:00:00 and 10:00:30, buys at 10:00:50 (next file) and at
-    # 10:02:00 (too late); u2 buys without a view; one purchase has no user.
-    events = [
-        (0, "view", "u1", "2026-03-02 10:00:00", 200, 1),
-        (0, "view", "u1", "2026-03-02 10:00:30", 404, 2),
-        (1, "purchase", "u1", "2026-03-02 10:00:50", 200, 3),
-        (1, "purchase", "u1", "2026-03-02 10:02:00", 200, 4),
-        (1, "purchase", "u2", "2026-03-02 10:01:00", 200, 5),
-        (2, "purchase", None, "2026-03-02 10:03:00", 200, 6),
-        (2, "view", "u3", "2026-03-02 11:00:00", 200, 7),
-    ]
-    for batch in (0, 1, 2):
+@pytest.fixture()
+def shuffled(work):
+    """Made-up events of a few visitors over four days, in any order over five files, with repeated records.
+
+    Returns the folder and the events as (is_view, user, product, time, code, offset)."""
+    rng = random.Random(5)
+    start, folder, events = datetime(2026, 3, 2, 23, 0), os.path.join(work, "shuffled"), []
+    for i in range(160):
+        hours, seconds = rng.choice([0, 0, 1, 2, 24, 25, 48, 72]), rng.choice([0, 10, 59, 60, 61, 3599, 3600])
+        user = rng.choice(["u1", "u2", "u3", "u4", None])
+        events.append((rng.random() < 0.6, user, f"SKU-{rng.randint(1, 4)}", start + timedelta(hours=hours, seconds=seconds), rng.choice([200, 200, 200, 404]), i))
+    events += events[:15]
+    rng.shuffle(events)
+    os.makedirs(folder)
+    for n in range(5):
         rows = []
-        for b, kind, user, ts, code, offset in events:
-            if b != batch:
-                continue
-            payload = {"timestamp": ts, "event": kind, "user_id": user, "product_id": "SKU-1", "response_code": code}
-            rows.append({"topic": f"shop-{kind}", "kafka_partition": 0, "kafka_offset": offset,
-                         "broker_ts": datetime(2026, 3, 2, 12, 0, batch), "record_key": None, "payload": json.dumps(payload).encode()})
-        pdf = pd.DataFrame(rows)
-        pdf["kafka_partition"] = pdf["kafka_partition"].astype("int32")
-        path = os.path.join(src, f"part-{batch:03d}.parquet")
-        pdf.to_parquet(path, index=False, coerce_timestamps="us")
-        os.utime(path, (1_700_000_000 + 10 * batch, 1_700_000_000 + 10 * batch))
-    out, ckpt = os.path.join(work, "pairs"), os.path.join(work, "ckpt")
-    append_to_table(candidate_pairs(spark, _source(src)), out, ckpt, {"availableNow": True}).awaitTermination()
-    streamed = {(r["purchase_offset"], r["view_offset"], r["view_code"], r["seconds_between"]) for r in best_pairs(spark.read.parquet(out)).collect()}
-    assert (3, 2, 404, 20) in streamed
-    from shopflow.functions.wire import with_decoded
-    from shopflow.schemas import PURCHASE_SCHEMA, VIEW_SCHEMA
-
-    raw = spark.read.schema(WIRE_FILE_SCHEMA).parquet(src)
-    views = with_decoded(raw.where("topic = 'shop-view'"), "payload", VIEW_SCHEMA, keep=["kafka_partition", "kafka_offset"])
-    buys = with_decoded(raw.where("topic = 'shop-purchase'"), "payload", PURCHASE_SCHEMA, keep=["kafka_partition", "kafka_offset"])
-    batch_pairs = {(r["purchase_offset"], r["view_offset"], r["view_code"], r["seconds_between"])
-                   for r in pair_purchases_with_views_df(views, buys).collect()}
-    matched = {p for p in batch_pairs if p[1] is not None}
-    assert matched == {p for p in streamed if p[1] is not None} == {(3, 2, 404, 20)}
+        for is_view, user, product, time, code, offset in events[n::5]:
+            kind = "view" if is_view else "purchase"
+            payload = {"timestamp": f"{time:%Y-%m-%d %H:%M:%S}", "event": kind, "user_id": user, "product_id": product, "response_code": code}
+            rows.append({"topic": f"shop-{kind}", "kafka_partition": 0, "kafka_offset": offset, "broker_ts": start, "record_key": None, "payload": json.dumps(payload).encode()})
+        path = os.path.join(folder, f"part-{n}.parquet")
+        pd.DataFrame(rows).astype({"kafka_partition": "int32"}).to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + 10 * n,) * 2)
+    return folder, events
+
+
+def test_streamed_pairs_are_exact_however_late_records_come(spark, work, shuffled):
+    folder, events = shuffled
+    expected = []
+    for is_view, user, product, time, _, offset in events:
+        if not is_view:
+            near = [((time - t).seconds, o, c) for v, u, p, t, c, o in events if v and user and (u, p) == (user, product) and timedelta(0) <= time - t <= timedelta(minutes=1)]
+            seconds, view, code = min(near, default=(None, None, None))
+            expected.append((offset, view, code, seconds))
+    assert sum(e[1] is not None for e in expected) > 10
+    path, ckpt = os.path.join(work, "pairs"), os.path.join(work, "ckpt")
+    for _ in range(2):  # the second run resumes and adds nothing
+        start_pairing(spark, _source(folder), path, ckpt, trigger={"availableNow": True}).awaitTermination()
+        got = read_pairs(spark, path).select("purchase_offset", "view_offset", "view_code", "seconds_between").collect()
+        assert Counter(map(tuple, got)) == Counter(expected)
+    assert spark.read.parquet(os.path.join(path, "events")).select("batch_id").distinct().count() == 5
+
+
+def test_late_records_withdraw_reminders(spark, work, shuffled):
+    folder, events = shuffled
+    day, good = timedelta(days=1), [(v, (u, p), t) for v, u, p, t, code, _ in events if u and code == 200]
+    latest = max(t for *_, t in good)
+
+    def left_alone(key, t):
+        return not any(k == key and t <= s <= t + day and (s > t or not v) for v, k, s in good)
+
+    expected = {(*key, t, t + day) for v, key, t in good if v and t + day <= latest and left_alone(key, t)}
+    assert expected
+    path = os.path.join(work, "reminders")
+    start_reminders(spark, _source(folder), path, os.path.join(work, "ckpt"), trigger={"availableNow": True}).awaitTermination()
+    got = [tuple(r) for r in read_reminders(spark, path).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+    judged = spark.read.parquet(os.path.join(path, "judgements"))
+    changed = judged.groupBy("user_id", "product_id", "viewed_at").agg(F.count_distinct("abandoned").alias("n")).where("n = 2")
+    assert changed.count() > 0
+
+
+def test_running_totals_follow_the_topic_names_given(spark, work, ranges):
+    src, renamed = os.path.join(work, "in"), os.path.join(work, "renamed")
+    _write_batches(src)
+    spark.read.parquet(src).withColumn("topic", F.replace("topic", F.lit("shop-"), F.lit("store."))).write.parquet(renamed)
+    names = {"view": "store.view", "purchase": "store.purchase"}
+    source = MessageFiles(renamed, tuple(names.values()), file_schema=WIRE_FILE_SCHEMA)
+    path, locator = os.path.join(work, "totals"), IpLocator.from_ranges(ranges)
+    start_running_totals(spark, source, locator, path, os.path.join(work, "ckpt"), trigger={"availableNow": True}, topics=names).awaitTermination()
+    totals = {r["stream"]: r["n"] for r in read_totals(spark, path).groupBy("stream").agg(F.sum("total").alias("n")).collect()}
+    assert totals == {"view": 7, "purchase": 3}

@@ -107,7 +107,8 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     good = F.coalesce(F.sum(F.col("good").cast("long")), F.lit(0))
     hosts = store(outcomes.groupBy("host").agg(good.alias("good"), F.count("good").alias("pages")), "host-outcomes")
     hosts = hosts.withColumn("domain", registered_domain(F.col("host")))
-    hosts = hosts.withColumn("suffix", F.when(F.col("domain") == F.col("host"), F.lit("")).otherwise(F.regexp_extract("domain", r"^[^.]+\.(.*)$", 1)))
+    # A domain has one suffix, whether a host is the domain itself or below it: hosts would be repeated otherwise.
+    hosts = hosts.withColumn("suffix", F.regexp_extract("domain", r"^[^.]+\.(.*)$", 1))
     totals = [F.sum("good").alias("good"), F.sum("pages").alias("pages")]
     domains, suffixes = hosts.groupBy("suffix", "domain").agg(*totals), hosts.groupBy("suffix").agg(*totals)
     whole = hosts.agg(*totals).first()

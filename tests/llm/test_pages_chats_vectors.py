@@ -35,6 +35,15 @@ def test_hosts_with_bad_pages_are_blocked_and_rules_win(spark):
     }
 
 
+def test_a_domain_and_hosts_below_it_are_judged_once(spark):
+    # Made up: a domain with pages of its own and of subdomains, and hosts without a domain.
+    hosts = ["shop.org", "www.shop.org", "a.b.shop.org", "localhost", "", "shop.co.uk", "www.shop.co.uk", "10.0.0.1", "0.1", "odd.", "a.odd."]
+    known = host_reputations(spark.createDataFrame([(h, True) for h in hosts], "host string, good boolean"))
+    assert sorted(r["host"] for r in known.collect()) == sorted(hosts)
+    rows = spark.createDataFrame([(i, f"http://{h}/x") for i, h in enumerate(hosts)], "page_id long, url string")
+    assert sorted((r["page_id"], r["host"]) for r in judge_urls(rows, known).collect()) == list(enumerate(hosts))
+
+
 def test_pages_are_readable_in_any_script(spark):
     # Made up: sentences in several scripts, then symbols, a short page and one without html.
     texts = ["The train to the coast was late today. ", "Поезд к морю сегодня опоздал. ", "Το τρένο για τη θάλασσα άργησε. ", "تأخر القطار المتجه إلى البحر اليوم، ", "आज समुद्र की ओर जाने वाली रेल देर से आई। ", "今天开往海边的火车晚点了。「真的」。", "今日は海へ行く電車が遅れました。"]

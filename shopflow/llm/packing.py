@@ -15,9 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.llm.tables import read_table, store, unit_interval, with_running_total
-from shopflow.llm.tokens import cut_into_pieces, tokenizer_spec
+from shopflow.llm.tokens import cut_into_pieces, largest_id, tokenizer_spec
 
 DEFAULT_CAPACITY = 2048
 
@@ -123,14 +124,18 @@ def packed_sequences(docs: DataFrame, tokenizer_folder: str | None = None, capac
 
     ``documents`` has the doc_id, the piece, and the place and number of its tokens.
     """
-    pieces = cut_into_pieces(docs.select("doc_id", "text"), tokenizer_spec(tokenizer_folder), capacity, keep_ids=True)
+    spec = tokenizer_spec(tokenizer_folder)
+    # The ids are stored once and shuffled twice, so they take two bytes each where the vocabulary allows it.
+    short = largest_id(spec) < 1 << 16
+    pieces = cut_into_pieces(docs.select("doc_id", "text"), spec, capacity, keep_ids=T.ShortType() if short else T.IntegerType())
     pieces = store(pieces.drop("ids_crc32").withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
     placed = pieces.join(pack_pieces(pieces.select("piece_id", "length"), capacity).drop("length"), "piece_id")
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
+    ids = F.flatten("parts.ids")
     return sequences.select(
         "sequence_id",
-        F.flatten("parts.ids").alias("input_ids"),
+        (F.transform(ids, lambda i: i.cast("int").bitwiseAND(0xFFFF)) if short else ids).alias("input_ids"),
         F.transform("parts", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["piece"].alias("piece"), p["offset"].alias("offset"), p["length"].alias("length"))).alias("documents"),
     )
 

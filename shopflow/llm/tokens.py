@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,12 @@ def tokenizer_spec(folder: str | None = None, name: str = WORD_TOKENIZER) -> str
         return f.read()
 
 
+def largest_id(spec: str) -> int:
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(spec).get_vocab().values())
+
+
 class WordIds:
     """Token ids by word, for a tokenizer that drops white space and so treats every word alone.
 
@@ -54,11 +61,14 @@ class WordIds:
     def run_ids(self, run: str) -> bytes:
         found = self.runs.get(run)
         if found is None:
-            ids = [t.id for t in self.model.tokenize(run.encode().decode("latin-1").translate(BYTE_LETTERS))]
-            found = self.runs[run] = np.array(ids, "<u4").tobytes()
+            letters = run if run.isascii() else run.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [t.id for t in self.model.tokenize(letters)]
+            found = self.runs[run] = pack(f"<{len(ids)}I", *ids)
         return found
 
     def word_ids(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # a single run
+            return self.run_ids(word.lower())
         if PLAIN_WORD.fullmatch(word):
             return b"".join(map(self.run_ids, RUNS.findall(word.lower())))
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -99,19 +109,20 @@ def word_ids(spec: str) -> WordIds:
     return WordIds(spec)
 
 
-def cut_into_pieces(docs: DataFrame, spec: str, capacity: int, text: str = "text", separator: int = 0, keep_ids: bool = False) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, spec: str, capacity: int, text: str = "text", separator: int = 0, keep_ids: T.DataType | None = None) -> DataFrame:
     """The other columns of ``docs`` for each piece of each document, with ``piece``, ``start``, ``length``, ``ids_crc32``.
 
     A document is the ids of its whole text and the ``separator``; a null or empty text is the
     separator alone.  Only documents longer than ``capacity`` are cut, into full
     pieces and a last one.  ``start`` counts the document's ids before the piece, ``ids_crc32`` is
-    the checksum of its little-endian 32-bit ids, which ``keep_ids`` adds as ``ids``.
+    the checksum of its little-endian 32-bit ids.  ``keep_ids`` adds these as ``ids``, numbers of that
+    type; in a short, ids from 32,768 to 65,535 are negative, with the same 16 bits.
     Columns of ``docs`` with these names are replaced.
     """
     own = {"piece": T.IntegerType(), "start": T.LongType(), "length": T.LongType(), "ids_crc32": T.LongType()}
-    own |= {"ids": T.ArrayType(T.IntegerType())} if keep_ids else {}
+    own |= {"ids": T.ArrayType(keep_ids)} if keep_ids else {}
     others = docs.drop(text, *own)
-    names = others.columns
+    names, number = others.columns, np.int16 if keep_ids == T.ShortType() else np.int32
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, last = word_ids(spec), np.array([separator], "<u4")
@@ -125,7 +136,7 @@ def cut_into_pieces(docs: DataFrame, spec: str, capacity: int, text: str = "text
                         piece = own_ids[start : start + capacity]
                         rows.append((first + i, k, start, len(piece), zlib.crc32(piece)))
                         if keep_ids:
-                            kept.append(piece.astype(np.int32))
+                            kept.append(piece.astype(number))
                 at, *columns = np.array(rows, np.int64).T
                 out = [batch.column(n).take(pa.array(at)) for n in names]
                 out += [pa.array(c.astype(np.int32) if n == "piece" else c) for n, c in zip(own, columns, strict=False)]

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.llm import ngram_join
 from shopflow.llm.fingerprints import fingerprint, likeness
@@ -17,7 +18,7 @@ from shopflow.llm.mixing import mix_sources
 from shopflow.llm.ngram_join import group_similar_documents, least_difference, ngram_hashes, parity_sketch
 from shopflow.llm.packing import pack_pieces, packed_sequences, plan_patterns
 from shopflow.llm.sharding import assign_shards
-from shopflow.llm.tokens import cut_into_pieces, tokenizer_spec
+from shopflow.llm.tokens import WordIds, cut_into_pieces, tokenizer_spec
 from shopflow.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
 DOCS = "doc_id long, text string, source string"
@@ -118,6 +119,23 @@ def test_packed_sequences_hold_all_tokens(spark):
     assert packed_sequences(docs.limit(0)).count() == 0
 
 
+def test_short_ids_are_read_back_in_packed_sequences(spark):
+    docs = odd_documents(spark).select("doc_id", "text")
+    pieces = cut_into_pieces(docs, tokenizer_spec(), 2048, keep_ids=T.ShortType())
+    assert dict(pieces.dtypes)["ids"] == "array<smallint>"
+    stored = Counter(tuple(i & 0xFFFF for i in r["ids"]) for r in pieces.select("ids").collect())
+    assert max(map(max, stored)) >= 1 << 15
+    packed = Counter(tuple(r["input_ids"][d["offset"] : d["offset"] + d["length"]]) for r in packed_sequences(docs).collect() for d in r["documents"])
+    assert packed == stored
+
+
+def test_words_have_the_ids_of_the_whole_tokenizer():
+    encoder = WordIds(tokenizer_spec())
+    for word in ["the", "Trains", "NASA", "internationalisation", "x", "don't", "it's", "a1b2", "¡olé!", "Straße", "co-op"]:
+        want = encoder.tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.word_ids(word), "<u4").tolist() == want
+
+
 def test_toxicity_weighs_clauses(spark):
     # Made up: insults in different clauses.
     texts = ["You are an idiot.", "He said he is not an idiot.", "The train was late.", None, ""]

@@ -19,7 +19,7 @@ from shopflow.llm.words import small_parts, split_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# How many distinct words a worker remembers with their ids.
+# How many distinct words, and how many runs of them, a worker remembers with their ids.
 REMEMBERED_WORDS = 300_000
 
 # The runs that the word tokenizer splits lower-case text into, and the words for which
@@ -67,8 +67,11 @@ class WordIds:
         return found
 
     def word_ids(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # a single run
-            return self.run_ids(word.lower())
+        if word.isascii() and word.isprintable():
+            if word.isalpha():  # a single run
+                return self.run_ids(word.lower())
+            if word[:-1].isalpha():  # two runs: letters, and a sign or digit
+                return self.run_ids(word[:-1].lower()) + self.run_ids(word[-1])
         if PLAIN_WORD.fullmatch(word):
             return b"".join(map(self.run_ids, RUNS.findall(word.lower())))
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -77,7 +80,9 @@ class WordIds:
         """The ids of all texts in one array, and where each text's ids begin and end."""
         distinct, at, text_ends = split_words(texts)
         if len(self.words) > REMEMBERED_WORDS:
-            self.forget()
+            self.words = {}
+        if len(self.runs) > REMEMBERED_WORDS:
+            self.runs = {}
         known, each = self.words, []
         for word in distinct:
             ids = known.get(word)

@@ -29,4 +29,4 @@ def split_words(texts: pa.Array, line_end: str = " ") -> tuple[list[str], np.nda
     """
     words = pc.split_pattern(pc.replace_substring(texts, "\n", line_end), " ")
     coded = words.flatten().dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()

@@ -131,7 +131,7 @@ def test_short_ids_are_read_back_in_packed_sequences(spark):
 
 def test_words_have_the_ids_of_the_whole_tokenizer():
     encoder = WordIds(tokenizer_spec())
-    for word in ["the", "Trains", "NASA", "internationalisation", "x", "don't", "it's", "a1b2", "¡olé!", "Straße", "co-op"]:
+    for word in ["the", "Trains", "NASA", "internationalisation", "x", "don't", "it's", "a1b2", "end.", "Q4", "dogs'", "\x7f", "no\x00", "¡olé!", "Straße", "co-op"]:
         want = encoder.tokenizer.encode(word, add_special_tokens=False).ids
         assert np.frombuffer(encoder.word_ids(word), "<u4").tolist() == want
 

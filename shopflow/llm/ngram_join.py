@@ -4,14 +4,14 @@ A document's n-grams are put in a global order, rare ones first.  Two sets with
 Jaccard similarity of at least t must share an n-gram among the first
 ``size - ceil(t * size) + 1`` of either, and at least m of them if these prefixes
 are longer by m - 1.  Each document's prefix is lengthened by the estimated cost
-of the candidates that it would meet, and a pair is verified only if it shares as
-many prefix n-grams as the less demanding of the two asks for.  Places count too: what
-stands before the first shared n-gram in either set is missing in the other, so a shared
-n-gram late in a prefix makes no candidate of two sets of like size.
+of the candidates that it would meet.
 
 Groups of many near copies would meet in all pairs.  So every document is first
-verified against a few of those that it shares an n-gram with, which ties such groups
-together; what is left to compare afterwards are pairs between different groups.
+verified against a few of those that it shares as many prefix n-grams with as it asks for,
+which ties such groups together; one of these few has hardly any n-grams of its own.  What is
+left to compare afterwards are pairs between different groups.  There places count: what
+stands before the first shared n-gram in either set is missing in the other, so a shared
+n-gram late in a prefix makes no candidate of two sets of like size.
 
 Whole sets are compared last.  Before that, each pair is judged by parity sketches (odd
 sketches), a few bits for each n-gram, which rule out most pairs below the threshold and none above.
@@ -242,6 +242,35 @@ def slots(ids: pa.Array) -> np.ndarray:
     return (mixed >> np.uint64(43)).astype(np.int64)
 
 
+def pairs_between_groups(shared: DataFrame, owners: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids in different groups whose first shared n-gram comes early enough in both.
+
+    An n-gram's room is the number of n-grams from it to the end of its set.  Two sets that link share at least
+    percent / (100 + percent) of their sizes' sum, so their first shared n-gram has that much room in both.  In
+    the smaller set, this is at least what two sets of its own size would need.  Near copies with too many n-grams of
+    their own have that much room at none that they share, so they meet no sets of their size.
+    """
+    member = owners.select("set", F.col("n_shingles").alias("size")).join(groups.toDF("set", "group"), "set", "left")
+    rows = shared.join(member, "set").select("gram", "set", F.coalesce("group", "set").alias("group"), "size", (F.col("size") - F.col("place")).alias("room"))
+    rows = store(rows.filter(F.col("room") * 100 >= F.col("size") * percent), "grouped-ngrams")
+    several = rows.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("gram")
+    rows = store(rows.join(several, "gram"), "open-ngrams")
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select("gram", *(F.col(c).alias(f"{c}_{name}") for c in table.columns if c != "gram"))
+
+    needed = (F.col("size_a") + F.col("size_b")) * percent
+    fits_a, fits_b = (F.col(f"room_{name}") * (100 + percent) >= needed for name in "ab")
+    alike = rows.groupBy("gram", "group", "size").agg(F.max("room").alias("room"))
+    smaller = alike.filter(F.col("room") * (100 + percent) >= 2 * percent * F.col("size"))
+    in_order = F.expr("group_a != group_b and (size_a < size_b or size_a = size_b and group_a < group_b)")
+    met = side(smaller, "a").join(side(alike, "b"), "gram").filter(in_order & fits_a & fits_b)
+    met = store(met.select("gram", "group_a", "size_a", "group_b", "size_b"), "ngram-group-pairs")
+    ones = met.join(side(rows, "a"), ["gram", "group_a", "size_a"]).filter(fits_a).select("gram", "group_b", "size_a", "size_b", "set_a")
+    both = ones.join(side(rows, "b"), ["gram", "group_b", "size_b"]).filter(fits_b)
+    return both.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
+
+
 def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for rows of (doc_id, text).
 
@@ -260,44 +289,17 @@ def group_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80)
     owners = store(owners.agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in facts)), "ngram-set-owners")
 
     # The set nearest to each of some fixed numbers, by exclusive or: the same few sets for all n-grams of a group of near copies.
+    # The one with the fewest rarer n-grams is added: it has the least of its own, so most of its near copies link with it.
     nearest = [F.min(F.col("set").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in HUB_MARKS]
-    hubs = shared.groupBy("gram").agg(F.array_distinct(F.array(*nearest)).alias("hubs"))
+    plainest = F.min(F.struct("place", "set"))["set"]
+    hubs = shared.groupBy("gram").agg(F.array_distinct(F.array(plainest, *nearest)).alias("hubs"))
     stars = shared.join(hubs, "gram").select("set", F.explode("hubs").alias("hub")).filter("set != hub")
     stars = stars.groupBy("set", "hub").agg(F.count("*").alias("n")).join(owners.select("set", "matches"), "set").filter("n >= matches")
     stars = store(stars.select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct(), "ngram-candidates")
     links = verified(stars, docs, owners, words, percent)
 
-    # An n-gram's room is the number of n-grams from it to the end of its set.  Two sets that link share at least
-    # percent / (100 + percent) of their sizes' sum, so their first shared n-gram has that much room in both, and the
-    # k-th lacks k - 1 at most.  What one group alone has before a shared n-gram is missing in every other group's sets,
-    # so the n-grams that are left to share, ``open``, must be enough too, at each shared n-gram.
-    groups = connected_components(links).toDF("set", "group")
-    member = owners.select("set", F.col("n_shingles").alias("size"), F.col("matches").alias("need")).join(groups, "set", "left")
-    grouped = shared.join(member, "set").select("gram", "set", F.coalesce("group", "set").alias("group"), "size", "need", (F.col("size") - F.col("place")).alias("room"))
-    grouped = store(grouped, "grouped-ngrams")
-    several = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("gram")
-    rank = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("room")))
-    grouped = store(grouped.join(several, "gram").withColumn("open", F.col("room") + rank - 1), "open-ngrams")
-    left, right = (grouped.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in grouped.columns[1:])) for side in "ab")
-    room, needed = F.least("room_a", "room_b") * (100 + percent), (F.col("size_a") + F.col("size_b")) * percent
-
-    # Two groups are worth comparing if their members' first shared n-gram can have that room, and if they share as many
-    # as the less demanding member asks for; then only n-grams that both hold count.
-    late = (F.least("need_a", "need_b") - 1) * (100 + percent)
-    likely = (F.least("open_a", "open_b") * (100 + percent) >= needed) & (room + late >= needed)
-    bounds = [F.min("size").alias("size"), F.max("room").alias("room"), F.max("open").alias("open"), F.max("need").alias("need"), F.min("need").alias("ask")]
-    met = grouped.groupBy("gram", "group").agg(*bounds)
-    met_a, met_b = (met.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in met.columns[1:])) for side in "ab")
-    met = met_a.join(met_b, "gram").filter((F.col("group_a") < F.col("group_b")) & likely)
-    met = store(met.select(*met_b.columns, "group_a", F.least("ask_a", "ask_b").alias("ask"), (room >= needed).alias("early")), "ngram-group-pairs")
-    worth = met.groupBy("group_a", "group_b").agg(F.count("*").alias("n"), F.min("ask").alias("ask"), F.max("early").alias("early")).filter("early and n >= ask")
-    pairs = met.drop("ask", "early").join(worth.select("group_a", "group_b"), ["group_a", "group_b"])
-
-    need = F.least("need_a", "need_b")
-    ones = left.join(pairs, ["gram", "group_a"]).filter(likely).select(*left.columns, "group_b")
-    rest = ones.join(right, ["gram", "group_b"]).filter(likely)
-    rest = rest.groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b")).agg(F.count("*").alias("n"), F.min(need).alias("need")).filter("n >= need").select("a", "b")
-    links = links.unionByName(verified(store(rest, "ngram-candidates"), docs, owners, words, percent))
+    rest = store(pairs_between_groups(shared, owners, connected_components(links), percent), "ngram-candidates")
+    links = links.unionByName(verified(rest, docs, owners, words, percent))
 
     groups = connected_components(links).toDF("set", "group")
     owned = sets.select("doc_id", "n_shingles", "set").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))

@@ -221,6 +221,26 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, hubs):
     assert group_similar_documents(rows.limit(0)).count() == 0
 
 
+def test_near_copies_below_the_threshold_do_not_meet_in_pairs(spark, monkeypatch):
+    # Made-up copies of one text, each with up to six words of its own: many link with none.
+    base, random, docs = words(7, 150), np.random.default_rng(8), []
+    for i in range(400):
+        text = list(base)
+        for at in random.integers(0, len(text), i % 7):
+            text[at] = f"own{i}-{at}"
+        docs.append((i, " ".join(text)))
+    compared, verified = [], ngram_join.verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "verified", counted)
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(tuple(r) for r in group_similar_documents(rows, 4, 85).collect()) == similar_groups(docs, 4, 85)
+    assert compared[-1] < 5 * len(docs)
+
+
 def test_groups_of_copies_are_compared_once(spark):
     # These ids share one slot of the filter, so every copy passes it.
     inverse = pow(int(ngram_join.MIX), -1, 1 << 64)

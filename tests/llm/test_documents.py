@@ -238,7 +238,7 @@ def test_near_copies_below_the_threshold_do_not_meet_in_pairs(spark, monkeypatch
     monkeypatch.setattr(ngram_join, "verified", counted)
     rows = spark.createDataFrame(docs, "doc_id long, text string")
     assert sorted(tuple(r) for r in group_similar_documents(rows, 4, 85).collect()) == similar_groups(docs, 4, 85)
-    assert compared[-1] < 5 * len(docs)
+    assert compared[-1] < len(docs) // 4
 
 
 def test_groups_of_copies_are_compared_once(spark):

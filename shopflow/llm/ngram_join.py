@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopflow.llm.components import connected_components
-from shopflow.llm.tables import read_table, store
+from shopflow.llm.tables import map_batches, read_table, store
 from shopflow.llm.words import small_parts
 
 # Counters of the frequency sketch.  They only order the n-grams: any number gives the same links.
@@ -92,7 +92,7 @@ def fixed_sum(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBa
         sums = sum(np.frombuffer(s.as_py(), np.uint32).astype(np.int64) for s in group["sums"])
         return pa.table({"part": group["part"][:1], "sums": [np.minimum(sums, 2**32 - 1).astype(np.uint32).tobytes()]})
 
-    sums = rows.mapInArrow(fill, "part int, sums binary").groupBy("part").applyInArrow(total, "part int, sums binary").collect()
+    sums = map_batches(rows, fill, "part int, sums binary").groupBy("part").applyInArrow(total, "part int, sums binary").collect()
     return np.concatenate([np.frombuffer(r["sums"], np.uint32) for r in sorted(sums, key=lambda r: r["part"])] or [np.zeros(size, np.uint32)])
 
 
@@ -179,7 +179,7 @@ def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 )
 
     schema = "doc_id long, n_shingles long, set long, sketch binary, matches int, prefix array<long>"
-    return store(docs.select("doc_id", "text").mapInArrow(measure, schema), "ngram-prefixes")
+    return store(map_batches(docs.select("doc_id", "text"), measure, schema), "ngram-prefixes")
 
 
 def possible(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
@@ -194,7 +194,7 @@ def possible(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
             keep = [max(d, abs(m - n)) * (100 + percent) <= (m + n) * (100 - percent) for (m, n), d in zip(sizes, odd, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return store(both.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(judge, "a long, b long"), "ngram-possible")
+    return store(map_batches(both.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b"), judge, "a long, b long"), "ngram-possible")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, words: int, percent: int) -> DataFrame:
@@ -219,7 +219,7 @@ def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, words: int, p
                 seen.update(found)
                 yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), lists([*found.values()])], names=["set", "grams"])
 
-    grams = docs.select("doc_id", "text").mapInArrow(build, "set long, grams array<long>")
+    grams = map_batches(docs.select("doc_id", "text"), build, "set long, grams array<long>")
     # Copies of an owner can pass the filter too: one row for each set is kept, or their pairs would multiply.
     grams = store(grams.join(ends, "set", "left_semi").dropDuplicates(["set"]), "ngram-sets")
     both = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
@@ -234,7 +234,7 @@ def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, words: int, p
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return store(both.select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long"), "ngram-links")
+    return store(map_batches(both.select("a", "b", "grams_a", "grams_b"), compare, "a long, b long"), "ngram-links")
 
 
 def slots(ids: pa.Array) -> np.ndarray:

@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shopflow.llm.tables import like_schema
+from shopflow.llm.tables import like_schema, map_batches
 from shopflow.llm.words import small_parts, split_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -151,4 +151,4 @@ def cut_into_pieces(docs: DataFrame, spec: str, capacity: int, text: str = "text
                 yield pa.RecordBatch.from_arrays(out, names=[*names, *own])
         encoder.forget()
 
-    return docs.select(*names, text).mapInArrow(cut, like_schema(others, **own))
+    return map_batches(docs.select(*names, text), cut, like_schema(others, **own))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.tables import like_schema, read_table, store, unit_interval
+from shopflow.llm.tables import like_schema, map_batches, read_table, store, unit_interval
 from shopflow.llm.words import small_parts, split_words
 
 INSULTS = ("idiot", "idiots", "moron", "morons", "loser", "losers", "scum", "trash", "clown", "stupid", "pathetic", "worthless", "disgusting", "imbecile", "filth", "vermin", "subhuman", "bitch", "bastard", "asshole")
@@ -156,7 +156,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
                 more = [pa.array(model.probability(np.array(evidence))), pa.array(clauses, pa.int32()), pa.array(worst, pa.string())]
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, len(part)).columns, *more], names=[*batch.schema.names, *own])
 
-    return docs.mapInArrow(score, like_schema(docs, **own))
+    return map_batches(docs, score, like_schema(docs, **own))
 
 
 def stem_counts(labelled: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def stem_counts(labelled: DataFrame) -> DataFrame:
         stems = list(found[0].keys() | found[1].keys())
         yield pa.RecordBatch.from_pydict({"stem": pa.array(stems, pa.string()), "toxic": [found[1][s] for s in stems], "clean": [found[0][s] for s in stems]})
 
-    counts = labelled.select("text", "toxic").mapInArrow(count, "stem string, toxic long, clean long")
+    counts = map_batches(labelled.select("text", "toxic"), count, "stem string, toxic long, clean long")
     return counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 

@@ -18,6 +18,7 @@ from shopflow.llm.mixing import mix_sources
 from shopflow.llm.ngram_join import group_similar_documents, least_difference, ngram_hashes, parity_sketch
 from shopflow.llm.packing import pack_pieces, packed_sequences, plan_patterns
 from shopflow.llm.sharding import assign_shards
+from shopflow.llm.tables import BATCH_SETTING, map_batches
 from shopflow.llm.tokens import WordIds, cut_into_pieces, tokenizer_spec
 from shopflow.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
@@ -36,6 +37,27 @@ def odd_documents(spark, columns=DOCS):
     return spark.createDataFrame([*rows, (None, "one", "a")], columns)
 
 
+def test_long_texts_reach_workers_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    docs = spark.range(0, 2000, 1, 1).select("id", F.repeat(F.lit("word "), 2000).alias("text"))
+    before = spark.conf.get(BATCH_SETTING, None)
+    try:
+        spark.conf.unset(BATCH_SETTING)
+        score_toxicity(docs, ToxicityModel())
+        found = docs.mapInArrow(measure, "rows long, bytes long").collect()
+        assert sum(r["rows"] for r in found) == 2000 and max(r["bytes"] for r in found) < 5_000_000
+        spark.conf.set(BATCH_SETTING, "1000000")  # a session's own limit stands
+        found = map_batches(docs, measure, "rows long, bytes long").collect()
+        assert sum(r["rows"] for r in found) == 2000 and max(r["bytes"] for r in found) < 1_500_000
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+        if before:
+            spark.conf.set(BATCH_SETTING, before)
+
+
 def test_shards_are_even_and_hold_the_mixture(spark):
     rows = spark.createDataFrame([(i, "big" if i % 3 else None) for i in range(1000)], "doc_id long, source string")
     placed = assign_shards(rows, 7, ["doc_id"]).collect()

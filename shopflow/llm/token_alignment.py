@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.tables import like_schema, read_table, store
+from shopflow.llm.tables import like_schema, map_batches, read_table, store
 from shopflow.llm.tokens import BYTE_LETTERS
 from shopflow.llm.words import small_parts
 
@@ -34,6 +34,10 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Where the byte-level tokenizer cuts a text before it merges bytes.
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# How many bytes of text are aligned before their rows are passed on: lists of ids take several times as much.
+TEXT_BYTES = 1_000_000
+
+
 def read_spec(name: str, folder: str | None = None) -> bytes:
     """A tokenizer file's content, read where the job is set up; ``folder`` defaults to TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
@@ -181,7 +185,7 @@ def align_tokens(docs: DataFrame, spec_a: bytes, spec_b: bytes, facts: Sequence[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = tokenizer(spec_a), tokenizer(spec_b)
         for batch in batches:
-            for first, part in small_parts(batch.column("text"), 4_000_000):
+            for first, part in small_parts(batch.column("text"), TEXT_BYTES):
                 found = [[] for _ in facts]
                 for text in part:
                     aligned = align(text.as_py(), a, b)
@@ -190,7 +194,7 @@ def align_tokens(docs: DataFrame, spec_a: bytes, spec_b: bytes, facts: Sequence[
                 columns = [pa.array(v, ARROW_TYPES[FACTS[f][0]]) for v, f in zip(found, facts, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(part)), *columns], names=["doc_id", *facts])
 
-    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(["doc_id long", *(f"{f} {FACTS[f][0]}" for f in facts)]))
+    return map_batches(docs.select("doc_id", "text"), run, ", ".join(["doc_id long", *(f"{f} {FACTS[f][0]}" for f in facts)]))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -225,7 +229,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
             bests, sums = (np.diff(np.concatenate([[0], np.cumsum(x[place], dtype=np.int64)])[ends]) for x in (best, times))
             yield pa.RecordBatch.from_arrays([*batch.select(names).columns, *map(pa.array, (np.diff(ends).astype(np.int64), bests, sums))], names=[*names, "n_links", "n_best", "count_sum"])
 
-    return aligned.mapInArrow(rate, like_schema(others, n_links=T.LongType(), n_best=T.LongType(), count_sum=T.LongType()))
+    return map_batches(aligned, rate, like_schema(others, n_links=T.LongType(), n_best=T.LongType(), count_sum=T.LongType()))
 
 
 def compare_tokenizers(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -6,7 +6,11 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
+from shopflow.llm.tables import BATCH_SETTING
 from shopflow.llm.token_alignment import BYTE_TOKENIZER, PIECE_TOKENIZER, align_tokens, common_ends, count_links, rate_links, read_spec
 from shopflow.llm.tokens import BYTE_LETTERS
 
@@ -68,3 +72,28 @@ def test_alignment_equals_the_plain_one(spark):
         assert (row["n_links"], row["n_best"], row["count_sum"]) == (len(own), sum(links[x] == highest[x[1]] for x in own), sum(links[x] for x in own))
     empty = align_tokens(docs.limit(0), *specs, ["links"])
     assert rate_links(empty, count_links(empty)).count() == 0
+
+
+@pytest.mark.parametrize("step", ["align", "rate"])
+def test_workers_get_long_rows_in_small_batches(spark, step):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    numbered = spark.range(0, 1500, 1, 1).withColumnRenamed("id", "doc_id")
+    docs = numbered.withColumn("text", F.repeat(F.lit("word "), 2000))
+    linked = numbered.withColumn("links", F.array_repeat(F.lit(7).cast("long"), 2000))
+    before = spark.conf.get(BATCH_SETTING, None)
+    try:
+        spark.conf.unset(BATCH_SETTING)
+        if step == "align":
+            rows, result = docs, align_tokens(docs, read_spec(BYTE_TOKENIZER), read_spec(PIECE_TOKENIZER), ["n_a"]).filter("n_a > 1999")
+        else:
+            rows, result = linked, rate_links(linked, count_links(linked)).filter("n_links = 2000 and n_best = 2000 and count_sum = 2000 * 3000000L")
+        found = rows.mapInArrow(measure, "rows long, bytes long").collect()
+        assert sum(r["rows"] for r in found) == 1500 and max(r["bytes"] for r in found) < 5_000_000
+        assert result.count() == 1500
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+        if before:
+            spark.conf.set(BATCH_SETTING, before)
